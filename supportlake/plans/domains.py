@@ -84,7 +84,8 @@ def company_domains(
 def domain_conflicts(companies: DataFrame) -> DataFrame:
     """Domains listed by two or more distinct companies, with their ids ascending."""
     pairs = (
-        companies.select("company_id", F.lower(F.explode("company_domains")).alias("domain"))
+        companies.select("company_id", F.explode("company_domains").alias("domain"))
+        .withColumn("domain", F.lower("domain"))
         .where(F.col("domain").isNotNull() & ~F.col("domain").isin("null", "nan"))
         .distinct()
     )

@@ -9,7 +9,15 @@ are returned unstored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from supportlake.operators.chunking import contiguous_chunks, table_json_payloads
+from supportlake.operators.upsert import migrate_schema
+from supportlake.plans import identity, loads, quality, reports
+from supportlake.plans import domains as _domains
+from supportlake.plans.sync import SYNC_COLUMNS
+from supportlake.sources.landing import LandingZone, incremental_window, retained
+from supportlake.sources.raw import RAW_COLUMNS, RAW_TABLES, read_all_raw
 from supportlake.plans import helpdesk, ticket_view
 from supportlake.plans.model_set import ModelSet
 from supportlake.session import workspace
@@ -124,3 +132,252 @@ def company_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_company_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync rows of companies with an active ticket."""
     return ModelSet(spark, data_dir).active_company_sync
+
+
+def business_email_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpdesk contacts with a business e-mail address."""
+    return reports.business_email_contacts(ModelSet(spark, data_dir).contacts)
+
+
+def customer_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM accounts that moved between the managed and unmanaged extracts."""
+    m = ModelSet(spark, data_dir)
+    return reports.customer_segment_moves(m.raw("sf_managed_customers_raw"), m.raw("sf_unmanaged_customers_raw"))
+
+
+def prospect_bookings_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open pipeline by prospect stage and deal band."""
+    return reports.prospect_bookings_by_stage(ModelSet(spark, data_dir).prospects)
+
+
+def managed_book_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each success owner's book of managed customers."""
+    return reports.managed_book_by_owner(ModelSet(spark, data_dir).managed)
+
+
+def account_arr_by_type_and_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring revenue by account type and band."""
+    return reports.account_arr_by_type_and_band(ModelSet(spark, data_dir).accounts)
+
+
+def orphan_ticket_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current tickets pointing at ids no current table holds, per kind."""
+    m = ModelSet(spark, data_dir)
+    return reports.orphan_ticket_references(m.tickets, m.companies, m.agents, m.groups, m.contacts)
+
+
+def unmatched_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and accounts without a same-named partner in the other system."""
+    m = ModelSet(spark, data_dir)
+    return reports.unmatched_companies(m.companies, m.accounts)
+
+
+def domain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains claimed by several helpdesk companies."""
+    return _domains.domain_conflicts(ModelSet(spark, data_dir).companies)
+
+
+def contact_domain_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts whose e-mail domain their company does not own."""
+    m = ModelSet(spark, data_dir)
+    return _domains.contact_domain_mismatch(m.contacts, m.company_domains)
+
+
+def renewals_with_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer renewals in the next 90 days with their open tickets."""
+    m = ModelSet(spark, data_dir)
+    return reports.renewals_with_open_tickets(m.accounts, m.ticket_details, m.as_of)
+
+
+def customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM value and risk beside the helpdesk load of every synced company."""
+    m = ModelSet(spark, data_dir)
+    return reports.customer_health(m.company_sync, m.tickets, m.as_of)
+
+
+def sla_breaches_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution-time breaches per company."""
+    m = ModelSet(spark, data_dir)
+    return reports.sla_breaches_by_company(m.tickets, m.as_of)
+
+
+def company_ticket_volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets created per company and month."""
+    return reports.company_ticket_volume_monthly(ModelSet(spark, data_dir).tickets)
+
+
+def agent_open_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open workload per agent."""
+    m = ModelSet(spark, data_dir)
+    return reports.agent_open_workload(m.tickets, m.agents)
+
+
+def first_response_hours_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean first-response hours per group."""
+    m = ModelSet(spark, data_dir)
+    return reports.first_response_hours_by_group(m.tickets, helpdesk.first_responses(m.raw("fd_tickets_raw")), m.groups)
+
+
+def tag_counts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag use per month of ticket creation."""
+    return reports.tag_counts_monthly(ModelSet(spark, data_dir).tickets)
+
+
+def top_companies_by_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty companies with the most open tickets."""
+    m = ModelSet(spark, data_dir)
+    return reports.top_companies_by_open_tickets(m.tickets, m.companies)
+
+
+def escalation_rate_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escalation share per platform."""
+    return reports.escalation_rate_by_platform(ModelSet(spark, data_dir).tickets)
+
+
+def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate resolution-hour percentiles per decoded priority."""
+    m = ModelSet(spark, data_dir)
+    return reports.resolution_time_percentiles(m.tickets, m.decoded)
+
+
+def distinct_requesters_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct requesters per company over all loads."""
+    return reports.distinct_requesters_per_company(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+
+
+def ticket_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes between consecutive ticket versions."""
+    return reports.ticket_status_transitions(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+
+
+def reopened_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets reopened after being resolved or closed."""
+    return reports.reopened_tickets(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+
+
+def ticket_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-day ticket counts per status, January to June 2024."""
+    return reports.ticket_backlog_by_day(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+
+
+def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected identity groups of companies and accounts."""
+    m = ModelSet(spark, data_dir)
+    return identity.company_identity_groups(m.companies, m.accounts)
+
+
+# ---- data quality -------------------------------------------------------------
+
+
+def raw_sentinel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, null-text and empty counts of every raw column."""
+    return quality.raw_sentinel_report(read_all_raw(spark, data_dir, RAW_TABLES))
+
+
+def duplicate_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verbatim repeated rows per raw table."""
+    return quality.duplicate_load_rows(read_all_raw(spark, data_dir, RAW_TABLES))
+
+
+def stale_version_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket versions landed after a newer one."""
+    return quality.stale_version_arrivals(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+
+
+def quarantine_invalid_ticket_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside unusable staged ticket rows; valid rows feed the current-state load."""
+    m = ModelSet(spark, data_dir)
+    valid, bad = quality.split_invalid_ticket_rows(m.raw("fd_tickets_raw"))
+    root = workspace(spark, "fd_tickets_quarantine")
+    quarantined = VersionedTable(spark, root + "/quarantine").write(bad, batch_id_now())
+    VersionedTable(spark, root + "/tickets").upsert(helpdesk.tickets(valid, m.url_base), ["ticket_id"], batch_id_now())
+    return quarantined
+
+
+# ---- loads, history and payloads ------------------------------------------------------
+
+
+def replay_ticket_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every ticket load in stamp order as last-load-wins upserts into a new table version."""
+    raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
+    batch = loads.upsert_rows(loads.collapse_loads(raw))
+    store = VersionedTable(spark, workspace(spark, "fd_tickets_replay"))
+    last = raw.select(F.max("inserted_time")).first()[0] or batch_id_now()
+    return store.upsert(batch, ["ticket_id"], str(last))
+
+
+def ticket_history_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History keys after replaying every ticket load, upserted into the history table."""
+    rows = loads.history_day_rows(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+    store = VersionedTable(spark, workspace(spark, "fd_tickets_history_days"), partition_by=["last_update_day"])
+    return store.upsert(rows, ["id"], batch_id_now()).select("id", "ticket_id", "last_update", "status")
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-grain ticket history: this run's view rows upserted by MD5 key."""
+    m = ModelSet(spark, data_dir)
+    rows = ticket_view.history_rows(m.detail_rows)
+    store = VersionedTable(spark, workspace(spark, "fd_tickets_history"), partition_by=["last_update_day"])
+    return store.upsert(rows, ["id"], batch_id_now()).drop("last_update_day")
+
+
+def incremental_ticket_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ticket rows inside the seven-day incremental lookback."""
+    m = ModelSet(spark, data_dir)
+    return incremental_window(m.raw("fd_tickets_raw"), m.as_of, -7)
+
+
+def expire_old_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every ticket load, expire those older than seven days, read back what is kept."""
+    m = ModelSet(spark, data_dir)
+    raw = m.raw("fd_tickets_raw")
+    cols = list(RAW_COLUMNS["fd_tickets_raw"])
+    zone = LandingZone(spark, workspace(spark, "fd_tickets_landing"))
+    zone.land(raw.where(F.col("inserted_time").rlike(r"^\d{14}$")), "fd_tickets")
+    zone.expire("fd_tickets", m.as_of, 7)
+    odd = retained(raw.where(~F.coalesce(F.col("inserted_time").rlike(r"^\d{14}$"), F.lit(False))), m.as_of, 7)
+    landed = zone.read("fd_tickets", cols) if zone._made else None
+    kept = landed.unionByName(odd.select(*cols, "file", "inserted_time")) if landed is not None else odd
+    return kept
+
+
+def land_and_read_ticket_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each ticket load as stamped JSON and read every landed file back with lineage."""
+    raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
+    zone = LandingZone(spark, workspace(spark, "fd_tickets_landing"))
+    zone.land(raw, "fd_tickets")
+    return zone.read("fd_tickets", list(RAW_COLUMNS["fd_tickets_raw"]))
+
+
+def migrate_ticket_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move stored core tickets to a schema without the link and with a new source column."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    core = ticket_core_current(spark, data_dir)
+    kept = [f for f in core.schema.fields if f.name != "ticket_url"]
+    target = StructType(kept + [StructField("ticket_source", StringType(), True)])
+    store = VersionedTable(spark, workspace(spark, "fd_tickets_migrated"))
+    return store.write(migrate_schema(core, target), batch_id_now())
+
+
+def _payloads(df: DataFrame, n: int) -> DataFrame:
+    order = [F.col("company_name").asc_nulls_first(), F.col("company_id").asc_nulls_first()]
+    return table_json_payloads(contiguous_chunks(df, n, order), list(SYNC_COLUMNS))
+
+
+def company_sync_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full sync feed as 100 ordered, contiguous payload documents."""
+    return _payloads(ModelSet(spark, data_dir).company_sync, 100)
+
+
+def active_company_sync_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active-company sync feed as one payload document."""
+    return _payloads(ModelSet(spark, data_dir).active_company_sync, 1)
+
+
+def legacy_quote_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM contact names with the legacy staging damage applied."""
+    from supportlake.functions import scrub_quotes
+
+    c = ModelSet(spark, data_dir).crm_contacts
+    return c.select("contact_id", scrub_quotes("contact_name").alias("contact_name"))
