@@ -1,19 +1,17 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``*.sql`` file beside this module is named for the query it checks and
-reads the raw tables as views named after them. The tests compare the Spark
-result with it.
+The SQL lives beside each domain's code (``*_sql.py``); this module gathers
+it by query name. The raw tables are read as views named after them.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to SQL text, for every bundled ``.sql`` file."""
-    out = {}
-    for f in sorted(resources.files("supportlake.plans.sql").iterdir()):
-        if f.name.endswith(".sql"):
-            out[f.name[: -len(".sql")]] = f.read_text()
+    """Query name to DuckDB SQL text."""
+    from supportlake.plans import crm_sql, helpdesk_sql, view_sql
+
+    out: dict[str, str] = {}
+    for mod in (helpdesk_sql, crm_sql, view_sql):
+        out.update(mod.REFERENCE_SQL)
     return out
