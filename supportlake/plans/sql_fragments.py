@@ -41,7 +41,7 @@ def day(c: str) -> str:
 
 
 def is_object(j: str) -> str:
-    return f"(json_valid({j}) AND json_type({j}) = 'OBJECT')"
+    return f"(CASE WHEN json_valid({j}) THEN json_type({j}) = 'OBJECT' ELSE FALSE END)"
 
 
 def member(j: str, key: str) -> str:
