@@ -381,3 +381,40 @@ def legacy_quote_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
 
     c = ModelSet(spark, data_dir).crm_contacts
     return c.select("contact_id", scrub_quotes("contact_name").alias("contact_name"))
+
+
+# ---- streams ------------------------------------------------------------------
+
+
+def ingest_pending_ticket_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land ticket loads and stream them into current tickets (checkpointed, archived)."""
+    from supportlake.streaming.tickets import ingest_ticket_loads
+
+    raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
+    return ingest_ticket_loads(spark, raw, workspace(spark, "fd_tickets_stream"))
+
+
+def stream_contacts_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land contact loads and stream them into current contacts."""
+    from supportlake.streaming.tickets import ingest_contact_loads
+
+    raw = ModelSet(spark, data_dir).raw("fd_contacts_raw")
+    return ingest_contact_loads(spark, raw, workspace(spark, "fd_contacts_stream")).select(
+        "contact_id", "contact_email", "contact_company_id", "last_update", "record_inserted_time"
+    )
+
+
+def stream_ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land ticket loads and maintain the day-grain history from them as a stream."""
+    from supportlake.streaming.tickets import stream_history
+
+    raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
+    return stream_history(spark, raw, workspace(spark, "fd_tickets_history_stream"))
+
+
+def hourly_ticket_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed hourly counts of on-time ticket updates, computed as a stream."""
+    from supportlake.streaming.tickets import hourly_updates
+
+    raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
+    return hourly_updates(spark, raw, workspace(spark, "fd_tickets_hourly"))

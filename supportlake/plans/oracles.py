@@ -10,8 +10,9 @@ from __future__ import annotations
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL text."""
     from supportlake.plans import crm_sql, helpdesk_sql, reports_sql, view_sql
+    from supportlake.streaming import streaming_sql
 
     out: dict[str, str] = {}
-    for mod in (helpdesk_sql, crm_sql, view_sql, reports_sql):
+    for mod in (helpdesk_sql, crm_sql, view_sql, reports_sql, streaming_sql):
         out.update(mod.REFERENCE_SQL)
     return out

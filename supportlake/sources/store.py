@@ -35,9 +35,9 @@ class VersionedTable:
     def path(self, batch_id: str) -> str:
         return f"{self.root}/batch={batch_id}"
 
-    def current(self) -> DataFrame | None:
-        """The newest complete version, or None if nothing was written yet."""
-        vs = self.versions()
+    def current(self, before: str | None = None) -> DataFrame | None:
+        """The newest complete version (older than ``before`` if given), or None."""
+        vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
             return None
         return self.spark.read.parquet(self.path(vs[-1]))
