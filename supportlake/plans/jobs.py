@@ -418,3 +418,37 @@ def hourly_ticket_updates_stream(spark: SparkSession, data_dir: str) -> DataFram
 
     raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
     return hourly_updates(spark, raw, workspace(spark, "fd_tickets_hourly"))
+
+
+# ---- delivery and the nightly run ----------------------------------------------------
+
+
+def deliver_sync_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post both sync feeds through a recording transport and store the delivery log.
+
+    The full feed is held until 22:00; the active feed has no hour gate.
+    Production runs pass ``transport="http"`` and the webhook URL instead.
+    """
+    from supportlake.sources.webhook import deliver
+
+    m = ModelSet(spark, data_dir)
+    root = workspace(spark, "webhook")
+    spec = f"pages:{root}/sink"
+    full = deliver(_payloads(m.company_sync, 100), "https://hooks.example/company-info", "company_info", "prod", 22, 22, spec)
+    active = deliver(
+        _payloads(m.active_company_sync, 1), "https://hooks.example/company-info-active", "company_info_active", "prod", 22, 0, spec
+    )
+    log = full.withColumn("feed", F.lit("company_info")).unionByName(active.withColumn("feed", F.lit("company_info_active")))
+    return VersionedTable(spark, f"{root}/log").write(log, batch_id_now())
+
+
+def refresh_from_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every transform in dependency order over the staged raw tables and post both feeds.
+
+    Returns the run report: rows written per table.
+    """
+    from supportlake.plans.refresh import run_transforms
+
+    root = workspace(spark, "nightly")
+    report = run_transforms(spark, ModelSet(spark, data_dir), root)
+    return report

@@ -26,14 +26,19 @@ class ModelSet:
         data_dir: str,
         as_of: str = DEFAULT_AS_OF,
         url_base: str = helpdesk.DEFAULT_TICKET_URL,
+        raw_tables: dict[str, DataFrame] | None = None,
     ):
         ensure_utc(spark)
+        self.raw_tables = dict(raw_tables or {})
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.url_base = url_base
 
     def raw(self, table: str) -> DataFrame:
+        """The raw table ``table``: a given frame, else the Parquet table in ``data_dir``."""
+        if table in self.raw_tables:
+            return self.raw_tables[table]
         return read_raw(self.spark, self.data_dir, table)
 
     @cached_property
