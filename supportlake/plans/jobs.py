@@ -452,3 +452,24 @@ def refresh_from_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace(spark, "nightly")
     report = run_transforms(spark, ModelSet(spark, data_dir), root)
     return report
+
+
+def escalation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on finished tickets and score every open ticket for escalation risk."""
+    from supportlake.plans.escalation import score_open_tickets
+
+    m = ModelSet(spark, data_dir)
+    return score_open_tickets(m.tickets, m.companies, m.as_of)
+
+
+def ticket_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension spanning every day of ticket activity (creation to due date)."""
+    from supportlake.plans.calendar import calendar
+
+    t = ModelSet(spark, data_dir).tickets
+    bounds = t.agg(
+        F.to_date(F.min("ticket_created_at")).alias("s"),
+        F.to_date(F.greatest(F.max("ticket_due_by"), F.max("last_update"))).alias("e"),
+    )
+    spine = bounds.select(F.explode(F.sequence("s", "e")).alias("calendar_date"))
+    return calendar(spine)
