@@ -22,7 +22,9 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Materialise the input once: range partitioning samples it before shuffling it.
+    rows = df.checkpoint(eager=True)
+    ranged = rows.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

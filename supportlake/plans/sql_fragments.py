@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from supportlake.sources.raw import RAW_COLUMNS
 
-ISO_INSTANT_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})"
+ISO_INSTANT_RE = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})"
 
 
 def clean(c: str) -> str:
