@@ -8,7 +8,7 @@ any other table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CALENDAR_COLUMNS = (
@@ -20,18 +20,13 @@ CALENDAR_COLUMNS = (
 )
 
 
-def date_spine(spark: SparkSession, start: Column, end: Column) -> DataFrame:
-    """``calendar_date`` for every day from ``start`` to ``end`` (empty if start is after end).
+def date_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """``calendar_date`` for every day from ``start`` to ``end`` (empty if start is after end)."""
+    import datetime as _dt
 
-    ``start`` and ``end`` are date expressions over a one-row frame; the day
-    count comes from the data, so the spine is generated by ``explode`` of a
-    range computed in Spark.
-    """
-    bounds = spark.range(1).select(start.alias("s"), end.alias("e"))
-    days = bounds.select("s", F.greatest(F.datediff("e", "s") + 1, F.lit(0)).alias("n"))
-    return days.select(
-        F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"), "s"
-    ).where(F.col("i") >= 0).select(F.date_add("s", F.col("i")).alias("calendar_date"))
+    first, last = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
+    days = max((last - first).days + 1, 0)
+    return spark.range(days).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("calendar_date"))
 
 
 def calendar(spine: DataFrame) -> DataFrame:
@@ -65,4 +60,4 @@ def calendar(spine: DataFrame) -> DataFrame:
 
 def calendar_between(spark: SparkSession, start: str, end: str) -> DataFrame:
     """The calendar from ``start`` to ``end`` (``yyyy-MM-dd``), ends included."""
-    return calendar(date_spine(spark, F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return calendar(date_spine(spark, start, end))
