@@ -64,8 +64,6 @@ def extract_helpdesk(
 ) -> dict[str, DataFrame]:
     """Fetch, land and stage the six helpdesk entities; returns the staged raw tables."""
     paged_api.register(spark)
-    # The lookback filter of incremental entities becomes an API parameter.
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     out = {}
     for entity, path, incremental in HELPDESK_ENDPOINTS:
         reader = (

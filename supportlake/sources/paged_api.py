@@ -127,7 +127,12 @@ class CursorPagedDataSource(DataSource):
 
 
 def register(spark) -> None:
-    """Make both readers available to ``spark.read.format``."""
+    """Make both readers available to ``spark.read.format``.
+
+    The link reader takes the lookback filter as a request parameter, which
+    needs Python data-source filter pushdown (off by default).
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(LinkPagedDataSource)
     spark.dataSource.register(CursorPagedDataSource)
 
