@@ -12,6 +12,7 @@ repeated runs never touch each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,8 +34,11 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the setting is missing: a machine-local fallback would break on a
-    cluster, where executors must see the same files.
+    When the setting is missing on a single-machine (``local``) master, a fresh
+    scratch folder is taken and recorded in the session, so later jobs of the
+    same session share it. On a cluster a missing setting raises: a
+    machine-local fallback would break there, where executors must see the
+    same files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -42,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         root = getter() if getter else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="supportlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
