@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from supportlake.operators.upsert import upsert
 from supportlake.sources import files
@@ -35,12 +36,25 @@ class VersionedTable:
     def path(self, batch_id: str) -> str:
         return f"{self.root}/batch={batch_id}"
 
-    def current(self, before: str | None = None) -> DataFrame | None:
+    def read(self, batch_id: str, schema: StructType | None = None) -> DataFrame:
+        """Version ``batch_id``; with ``schema`` given, an empty version still has its columns.
+
+        An empty partitioned version holds no data file to take a schema from.
+        """
+        if schema is None:
+            return self.spark.read.parquet(self.path(batch_id))
+        # Spark lays out partition columns after the data columns.
+        data = [f for f in schema.fields if f.name not in self.partition_by]
+        parts = [f for f in schema.fields if f.name in self.partition_by]
+        df = self.spark.read.schema(StructType(data + parts)).parquet(self.path(batch_id))
+        return df.select(*[f"`{f.name}`" for f in schema.fields])
+
+    def current(self, before: str | None = None, schema: StructType | None = None) -> DataFrame | None:
         """The newest complete version (older than ``before`` if given), or None."""
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
             return None
-        return self.spark.read.parquet(self.path(vs[-1]))
+        return self.read(vs[-1], schema)
 
     def write(self, df: DataFrame, batch_id: str) -> DataFrame:
         """Write ``df`` as version ``batch_id`` and return it read back.
@@ -51,11 +65,11 @@ class VersionedTable:
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.path(batch_id))
-        return self.spark.read.parquet(self.path(batch_id)).select(*df.columns)
+        return self.read(batch_id, df.schema).select(*df.columns)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: str) -> DataFrame:
         """Replace-into by ``keys`` and store the result as a new version."""
-        return self.write(upsert(self.current(), batch, keys), batch_id)
+        return self.write(upsert(self.current(schema=batch.schema), batch, keys), batch_id)
 
 
 def batch_id_now() -> str:

@@ -75,7 +75,7 @@ class MergeBatches:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         rows = self.transform(batch_df)
-        merged = merge_by_load(self.store.current(before=version), rows, self.keys, self.stamp)
+        merged = merge_by_load(self.store.current(before=version, schema=rows.schema), rows, self.keys, self.stamp)
         self.store.write(merged, version)
 
 
