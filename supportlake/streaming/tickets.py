@@ -110,10 +110,21 @@ def on_time_versions(rows: DataFrame) -> DataFrame:
 
 
 def hourly_counts(versions: DataFrame) -> DataFrame:
-    """Per UTC hour: distinct on-time versions and distinct tickets among them."""
-    g = versions.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.size(F.collect_set(F.struct("ticket_id", "updated"))).cast("long").alias("versions"),
-        F.size(F.collect_set("ticket_id")).cast("long").alias("tickets"),
+    """Per UTC hour: distinct on-time versions and distinct tickets among them.
+
+    Exact counts without collecting an hour's versions into one value: versions
+    are first deduplicated (keyed by their event time, so a watermark can evict
+    the state), then counted per hour and ticket, and the hour's row sums those
+    counts and counts its tickets. No state or group grows with the size of an
+    hour, and the same plan runs in batch and as a stream.
+    """
+    v = versions.dropDuplicates(["ticket_id", "event_time"])
+    per_ticket = v.groupBy(F.window("event_time", "1 hour").alias("w"), "ticket_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    g = per_ticket.groupBy(F.window(F.window_time("w"), "1 hour").alias("w")).agg(
+        F.sum("n").cast("long").alias("versions"),
+        F.count(F.lit(1)).cast("long").alias("tickets"),
     )
     return g.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "versions", "tickets")
 
@@ -124,8 +135,8 @@ def hourly_updates(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     Each hour is emitted once, when the watermark passes its end. A version
     that passes the on-time rule is never behind the watermark (loads arrive in
     stamp order and updates precede their load), so the watermark drops only
-    rows the rule drops as well. Hours still open when the input is exhausted
-    are returned from the same aggregation over the landed rows.
+    rows the rule drops as well. Hours not yet emitted when the input is
+    exhausted are returned from the same aggregation over the landed rows.
     """
     job = LandedStreamJob(spark, root, "fd_tickets", TICKET_COLUMNS)
     job.land(raw)
@@ -144,16 +155,13 @@ def hourly_updates(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    watermark = (q.lastProgress or {}).get("eventTime", {}).get("watermark")
-    final = None
-    for v in store.versions():
-        part = spark.read.parquet(store.path(v))
-        final = part if final is None else final.unionByName(part)
+    if q.exception() is not None:
+        raise q.exception()
+    paths = [store.path(v) for v in store.versions()]
+    final = spark.read.schema(counts.schema).parquet(*paths) if paths else None
     landed = job.zone.read(job.entity, job.columns)
+    # Hours the watermark has not closed yet come from the same plan over the landed rows.
     tail = hourly_counts(on_time_versions(landed))
-    if watermark:
-        cutoff = F.lit(watermark).cast("timestamp").cast("timestamp_ntz")
-        tail = tail.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > cutoff)
     if final is None:
         return tail
     done = final.select("window_start")
