@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, memberships: list[DataFrame], max_rou
     """``(node, component)`` where ``component`` is the smallest node label in the node's component.
 
     ``nodes`` has a string column ``node``. Each membership frame has ``node`` and
-    ``key``; frames may use different key types (a collated name, a plain
+    ``key``; frames may use different key types (a folded name, a plain
     domain). Nodes without memberships are their own component.
     """
     spark = nodes.sparkSession
