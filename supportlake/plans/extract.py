@@ -107,11 +107,11 @@ def extract_crm(
 
 
 def staging_summary(staged: dict[str, DataFrame]) -> DataFrame:
-    """Rows staged per raw table and load."""
+    """Rows staged per raw table (one load each); an empty load reports 0 rows and no file."""
     out = None
     for name, df in staged.items():
-        part = df.groupBy("file", "inserted_time").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "file", "inserted_time", F.col("rows").cast("long")
-        )
+        part = df.agg(
+            F.max("file").alias("file"), F.max("inserted_time").alias("inserted_time"), F.count(F.lit(1)).alias("rows")
+        ).select(F.lit(name).alias("table_name"), "file", "inserted_time", F.col("rows").cast("long"))
         out = part if out is None else out.unionByName(part)
     return out
