@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supportlake.operators.chunking import contiguous_chunks, table_json_payloads
 from supportlake.operators.upsert import migrate_schema
-from supportlake.plans import identity, loads, quality, reports
+from supportlake.plans import history_ranges, identity, loads, quality, reports
 from supportlake.plans import domains as _domains
 from supportlake.plans.sync import SYNC_COLUMNS
 from supportlake.sources.landing import LandingZone, incremental_window, retained
@@ -321,6 +321,12 @@ def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.upsert(rows, ["id"], batch_id_now()).drop("last_update_day")
 
 
+def ticket_history_scd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed day-grain ticket history as status validity ranges per ticket."""
+    rows = loads.history_day_rows(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
+    return history_ranges.status_ranges(rows)
+
+
 def incremental_ticket_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ticket rows inside the seven-day incremental lookback."""
     m = ModelSet(spark, data_dir)

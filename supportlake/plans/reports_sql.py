@@ -270,6 +270,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY _id, CAST(_updated AS DATE)
 WHERE _r = 1
 """
 
+TICKET_HISTORY_SCD_SQL = f"""
+WITH h AS ({TICKET_HISTORY_DAYS_SQL}),
+d AS (SELECT ticket_id, status, last_update, CAST(last_update AS DATE) AS day FROM h),
+m AS (SELECT *, CASE WHEN lag(day) OVER w IS NULL OR lag(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END AS s
+      FROM d WINDOW w AS (PARTITION BY ticket_id ORDER BY day)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY ticket_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS g FROM m),
+r AS (SELECT ticket_id, g, any_value(status) AS status, min(day) AS valid_from, max(last_update) AS last_update,
+             count(*) AS days_recorded FROM n GROUP BY ticket_id, g)
+SELECT ticket_id, status, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY ticket_id ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       last_update, days_recorded,
+       lead(valid_from) OVER (PARTITION BY ticket_id ORDER BY valid_from) IS NULL AS is_current
+FROM r
+"""
+
 INCREMENTAL_TICKET_WINDOW_SQL = f"""
 SELECT {TICKET_COLS} FROM fd_tickets_raw WHERE {instant('updated_at')} >= TIMESTAMP '2024-06-24 00:00:00'
 """
@@ -323,6 +338,7 @@ REFERENCE_SQL = {
     "quarantine_invalid_ticket_rows": QUARANTINE_INVALID_TICKET_ROWS_SQL,
     "replay_ticket_upserts": REPLAY_TICKET_UPSERTS_SQL,
     "ticket_history_days": TICKET_HISTORY_DAYS_SQL,
+    "ticket_history_scd": TICKET_HISTORY_SCD_SQL,
     "incremental_ticket_window": INCREMENTAL_TICKET_WINDOW_SQL,
     "expire_old_loads": EXPIRE_OLD_LOADS_SQL,
     "land_and_read_ticket_extracts": LAND_AND_READ_TICKET_EXTRACTS_SQL,

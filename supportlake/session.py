@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Scratch roots taken for local sessions without a checkpoint folder, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Make the session evaluate times in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -35,8 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the setting is missing on a single-machine (``local``) master, a fresh
-    scratch folder is taken and recorded in the session, so later jobs of the
-    same session share it. On a cluster a missing setting raises: a
+    scratch folder is taken and remembered for the application, so later jobs
+    of the same session share it (the setting itself cannot change once the
+    session runs). On a cluster a missing setting raises: a
     machine-local fallback would break there, where executors must see the
     same files.
     """
@@ -46,9 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         root = getter() if getter else None
+    if not root:
+        root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root and spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="supportlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
