@@ -195,6 +195,13 @@ def customer_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_health(m.company_sync, m.tickets, m.as_of)
 
 
+def company_churn_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per synced company: tickets of the last 30 and 90 days, escalations and reopenings beside ARR, risk and renewal."""
+    m = ModelSet(spark, data_dir)
+    reopened = reports.reopened_tickets(m.raw("fd_tickets_raw"))
+    return reports.company_churn_signals(m.company_sync, m.tickets, reopened, m.as_of)
+
+
 def sla_breaches_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolution-time breaches per company."""
     m = ModelSet(spark, data_dir)

@@ -164,6 +164,46 @@ def customer_health(sync: DataFrame, tickets: DataFrame, as_of: str = DEFAULT_AS
     )
 
 
+def company_churn_signals(
+    sync: DataFrame, tickets: DataFrame, reopened: DataFrame, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """One line per synced company for churn reviews: recent ticket pressure beside ARR, risk and renewal.
+
+    Counts tickets created in the 30 and 90 days before the run, escalated
+    tickets among the last 90 days', open tickets and current tickets that were
+    ever reopened after being resolved or closed; ``days_to_renewal`` is
+    negative once the renewal date has passed.
+
+    The reopen flag joins on the ticket id before the company aggregation, so
+    the per-company counts come from one partial-then-final aggregation and a
+    company holding many tickets never gathers its rows in one task.
+    """
+    now = as_of_instant(as_of)
+
+    def created_within(days: int):
+        return (F.col("ticket_created_at") >= now - F.expr(f"INTERVAL {days} DAYS")) & (F.col("ticket_created_at") < now)
+
+    flagged = tickets.join(
+        reopened.select("ticket_id", F.lit(True).alias("_reopened")).distinct(), "ticket_id", "left"
+    )
+    per_company = flagged.groupBy(F.col("ticket_company_id").alias("company_id")).agg(
+        _count_if(created_within(30)).alias("tickets_30d"),
+        _count_if(created_within(90)).alias("tickets_90d"),
+        _count_if(created_within(90) & F.col("ticket_is_escalated")).alias("escalated_90d"),
+        _count_if(_open()).alias("open_tickets"),
+        _count_if(F.col("_reopened")).alias("reopened_tickets"),
+    )
+    counts = ("tickets_30d", "tickets_90d", "escalated_90d", "open_tickets", "reopened_tickets")
+    j = sync.select("company_id", "company_name", "account_type", "arr", "risk_rating", "renewal_date").join(
+        per_company, "company_id", "left"
+    )
+    return j.select(
+        "company_id", "company_name", "account_type", "arr", "risk_rating", "renewal_date",
+        F.datediff("renewal_date", as_of_date(as_of)).alias("days_to_renewal"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+
+
 def sla_breaches_by_company(tickets: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per company, current tickets that missed their resolution due time."""
     t = tickets.where(F.col("ticket_due_by").isNotNull())

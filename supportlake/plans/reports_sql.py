@@ -183,6 +183,22 @@ SELECT f.ticket_id, f.first_finished_at,
 FROM f WHERE f.reopen_count > 0
 """
 
+COMPANY_CHURN_SIGNALS_SQL = f"""
+WITH {SYNC_CTE}, {TICKETS_CTE}, reopened AS ({REOPENED_TICKETS_SQL})
+SELECT s.company_id, s.company_name, s.account_type, s.arr, s.risk_rating, s.renewal_date,
+  date_diff('day', {AS_OF_DATE}, s.renewal_date) AS days_to_renewal,
+  (SELECT count(*) FROM tickets t WHERE t.ticket_company_id = s.company_id
+     AND t.ticket_created_at >= {AS_OF} - INTERVAL 30 DAY AND t.ticket_created_at < {AS_OF}) AS tickets_30d,
+  (SELECT count(*) FROM tickets t WHERE t.ticket_company_id = s.company_id
+     AND t.ticket_created_at >= {AS_OF} - INTERVAL 90 DAY AND t.ticket_created_at < {AS_OF}) AS tickets_90d,
+  (SELECT count(*) FROM tickets t WHERE t.ticket_company_id = s.company_id AND t.ticket_is_escalated
+     AND t.ticket_created_at >= {AS_OF} - INTERVAL 90 DAY AND t.ticket_created_at < {AS_OF}) AS escalated_90d,
+  (SELECT count(*) FROM tickets t WHERE t.ticket_company_id = s.company_id AND t.ticket_status NOT IN ('4', '5')) AS open_tickets,
+  (SELECT count(*) FROM tickets t WHERE t.ticket_company_id = s.company_id
+     AND t.ticket_id IN (SELECT ticket_id FROM reopened)) AS reopened_tickets
+FROM company_sync s
+"""
+
 TICKET_BACKLOG_BY_DAY_SQL = f"""
 WITH {VERSIONS_CTE},
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY) t(d)),
@@ -320,6 +336,7 @@ REFERENCE_SQL = {
     "contact_domain_mismatch": CONTACT_DOMAIN_MISMATCH_SQL,
     "renewals_with_open_tickets": RENEWALS_WITH_OPEN_TICKETS_SQL,
     "customer_health": CUSTOMER_HEALTH_SQL,
+    "company_churn_signals": COMPANY_CHURN_SIGNALS_SQL,
     "sla_breaches_by_company": SLA_BREACHES_BY_COMPANY_SQL,
     "company_ticket_volume_monthly": COMPANY_TICKET_VOLUME_MONTHLY_SQL,
     "agent_open_workload": AGENT_OPEN_WORKLOAD_SQL,
