@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from supportlake.operators.upsert import upsert
 from supportlake.sources import files
@@ -56,11 +57,22 @@ class VersionedTable:
             return None
         return self.read(vs[-1], schema)
 
-    def write(self, df: DataFrame, batch_id: str) -> DataFrame:
+    def write(self, df: DataFrame, batch_id: str, keys: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as version ``batch_id`` and return it read back.
 
         Rewriting the same ``batch_id`` (a retried batch) replaces that version.
+
+        A partitioned table is range-partitioned on its partition columns, then
+        ``keys`` (or a row hash without keys), before the write. Each task then
+        covers a contiguous run of partition values and writes a few files,
+        instead of every task writing one small file into every partition
+        folder; the second sort column splits a hot partition value over
+        several tasks.
         """
+        if self.partition_by:
+            hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+            split = [F.col(k) for k in keys] or ([F.xxhash64(*hashable)] if hashable else [])
+            df = df.repartitionByRange(*[F.col(c) for c in self.partition_by], *split)
         w = df.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
@@ -69,7 +81,7 @@ class VersionedTable:
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: str) -> DataFrame:
         """Replace-into by ``keys`` and store the result as a new version."""
-        return self.write(upsert(self.current(schema=batch.schema), batch, keys), batch_id)
+        return self.write(upsert(self.current(schema=batch.schema), batch, keys), batch_id, keys)
 
 
 def batch_id_now() -> str:

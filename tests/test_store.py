@@ -13,3 +13,43 @@ def test_empty_partitioned_version_reads_back(spark, scratch):
     assert [tuple(r) for r in merged.collect()] == [("a", None, "2")]
     again = store.upsert(empty, ["id"], "003")
     assert [tuple(r) for r in again.collect()] == [("a", None, "2")]
+
+
+def _parquet_files(root):
+    import os
+
+    return [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
+
+
+def test_partitioned_write_keeps_file_count_near_tasks_plus_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    days, tasks = 40, 8
+    rows = (
+        spark.range(0, 4000)
+        .select(F.col("id").cast("string").alias("id"), F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % days).cast("int")).alias("day"))
+        .repartition(tasks, "id")
+    )
+    store = VersionedTable(spark, f"{scratch}/days", partition_by=["day"])
+    out = store.upsert(rows, ["id"], "001")
+    assert out.count() == 4000
+    assert len(_parquet_files(store.path("001"))) <= tasks + days
+
+
+def test_partitioned_write_splits_one_hot_day(spark, scratch):
+    from pyspark.sql import functions as F
+
+    # one day holds most rows; the key column spreads it over several tasks
+    rows = spark.range(0, 6000).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 10 < 8, F.lit("2024-03-01")).otherwise(F.lit("2024-03-02")).cast("date").alias("day"),
+    )
+    store = VersionedTable(spark, f"{scratch}/hot", partition_by=["day"])
+    # adaptive execution would merge these tiny range partitions into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert store.upsert(rows, ["id"], "001").count() == 6000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot = _parquet_files(f"{store.path('001')}/day=2024-03-01")
+    assert len(hot) > 1
