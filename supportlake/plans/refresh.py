@@ -8,10 +8,19 @@ Order (each step reads only the outputs of earlier ones):
 
 Every table is written once and later steps read the written version, so each
 step's lineage starts at stored Parquet and a lost executor repeats one step.
+
+Independent writes (the step-1 tables; accounts beside the ticket history) are
+submitted from a few driver threads. Spark runs jobs from separate threads
+concurrently, so small tables no longer leave most executors idle while they
+wait their turn.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +37,22 @@ def _payloads(df: DataFrame, n: int) -> DataFrame:
     return table_json_payloads(contiguous_chunks(df, n, order), list(SYNC_COLUMNS))
 
 
+# Driver threads submitting independent table writes at once.
+CONCURRENT_WRITES = 4
+
+
+def _all_at_once(spark: SparkSession, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent store steps from a few driver threads; results by name.
+
+    Each thread inherits the caller's local properties and job tags, so the
+    steps stay in the caller's scheduler pool and can be cancelled with it.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(inherit(fn)) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_transforms(
     spark: SparkSession,
     m: ModelSet,
@@ -48,20 +73,35 @@ def run_transforms(
         written.append((step, name, out))
         return out
 
-    agents = store(1, "fd_agents", m.agents, ["agent_id"])
-    companies = store(1, "fd_companies", m.companies)
-    contacts = store(1, "fd_contacts", m.contacts, ["contact_id"])
-    groups = store(1, "fd_groups", m.groups, ["group_id"])
-    fields = store(1, "fd_ticket_fields", m.ticket_fields, ["ticket_field_id"])
-    tickets = store(1, "fd_tickets", m.tickets, ["ticket_id"])
-    managed = store(1, "sf_managed_customers", m.managed, ["sf_managed_customer_account_id"])
-    unmanaged = store(1, "sf_unmanaged_customers", m.unmanaged, ["sf_unmanaged_customer_account_id"])
-    prospects = store(1, "sf_prospects", m.prospects, ["sf_prospects_account_id"])
-    crm_contacts = store(1, "sf_contacts", m.crm_contacts, ["contact_id"])
-    accounts = store(2, "sf_accounts", crm.accounts(managed, unmanaged, prospects))
-    rows = ticket_view.detail_rows(tickets, companies, agents, groups, fields, m.as_of)
+    first = _all_at_once(spark, {
+        "fd_agents": lambda: store(1, "fd_agents", m.agents, ["agent_id"]),
+        "fd_companies": lambda: store(1, "fd_companies", m.companies),
+        "fd_contacts": lambda: store(1, "fd_contacts", m.contacts, ["contact_id"]),
+        "fd_groups": lambda: store(1, "fd_groups", m.groups, ["group_id"]),
+        "fd_ticket_fields": lambda: store(1, "fd_ticket_fields", m.ticket_fields, ["ticket_field_id"]),
+        "fd_tickets": lambda: store(1, "fd_tickets", m.tickets, ["ticket_id"]),
+        "sf_managed_customers": lambda: store(1, "sf_managed_customers", m.managed, ["sf_managed_customer_account_id"]),
+        "sf_unmanaged_customers": lambda: store(
+            1, "sf_unmanaged_customers", m.unmanaged, ["sf_unmanaged_customer_account_id"]
+        ),
+        "sf_prospects": lambda: store(1, "sf_prospects", m.prospects, ["sf_prospects_account_id"]),
+        "sf_contacts": lambda: store(1, "sf_contacts", m.crm_contacts, ["contact_id"]),
+    })
+    companies, contacts, crm_contacts = first["fd_companies"], first["fd_contacts"], first["sf_contacts"]
+    rows = ticket_view.detail_rows(
+        first["fd_tickets"], companies, first["fd_agents"], first["fd_groups"], first["fd_ticket_fields"], m.as_of
+    )
     details = ticket_view.publish_view(rows.select(*ticket_view.DETAIL_COLUMNS))
-    store(3, "fd_tickets_history", ticket_view.history_rows(rows), ["id"], ["last_update_day"])
+    second = _all_at_once(spark, {
+        "sf_accounts": lambda: store(
+            2, "sf_accounts",
+            crm.accounts(first["sf_managed_customers"], first["sf_unmanaged_customers"], first["sf_prospects"]),
+        ),
+        "fd_tickets_history": lambda: store(
+            3, "fd_tickets_history", ticket_view.history_rows(rows), ["id"], ["last_update_day"]
+        ),
+    })
+    accounts = second["sf_accounts"]
     owned = store(4, "fd_company_domains", domains.company_domains(companies, contacts, accounts, crm_contacts))
     feed = store(5, "fd_company_webhook", sync.company_sync(companies, accounts, owned))
     active = sync.active_company_sync(feed, details, m.as_of)
@@ -75,7 +115,7 @@ def run_transforms(
     )
     store(6, "webhook_log", log)
     report = None
-    for step, name, df in written:
+    for step, name, df in sorted(written, key=lambda w: (w[0], w[1])):
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(step).alias("step"), F.lit(name).alias("table_name"), F.col("rows").cast("long")
         )
