@@ -3,8 +3,9 @@
 A global ``ntile`` or ``row_number`` without ``partitionBy`` runs in a single
 task. Here the rows are range-partitioned on the sort keys instead, each
 partition counts its rows, and the (tiny, one row per partition) offset table
-turns local positions into global ones. Every step stays distributed; only
-the per-partition counts, bounded by the partition count, are broadcast.
+turns local positions into global ones without a second shuffle of the rows.
+Every step stays distributed; only the per-partition counts, bounded by the
+partition count, are broadcast.
 """
 
 from __future__ import annotations
@@ -24,16 +25,24 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialise the input once: range partitioning samples it before shuffling it.
     rows = df.checkpoint(eager=True)
-    ranged = rows.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    # Sorted within each range partition, a row's local position is its index
+    # there: monotonically_increasing_id() minus the partition's base (pid << 33).
+    # The checkpoint stores it, so a recomputed task cannot renumber rows.
+    pid = F.spark_partition_id()
+    ranged = (
+        rows.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", pid)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .checkpoint(eager=True)
+    )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order)
     return (
         ranged.join(F.broadcast(offsets), "_pid", "inner")
-        .withColumn("_pos", F.col("_offset") + F.row_number().over(local) - 1)
-        .drop("_pid", "_offset")
+        .withColumn("_pos", F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_offset", "_local")
     )
 
 
