@@ -34,7 +34,8 @@ def features(tickets: DataFrame, companies: DataFrame, as_of: str = DEFAULT_AS_O
         "ticket_id",
         "ticket_company_id",
         F.col("ticket_is_escalated").cast("double").alias("label"),
-        F.col("ticket_status").isin("4", "5").alias("finished"),
+        # A ticket without a status is not finished: it is scored, not learned from.
+        F.coalesce(F.col("ticket_status").isin("4", "5"), F.lit(False)).alias("finished"),
         *[F.coalesce(F.col(c), F.lit("none")).alias(c) for c in CATEGORICAL],
         F.coalesce(F.col("ticket_priority").try_cast("double"), F.lit(0.0)).alias("priority_code"),
         F.coalesce(F.col("ticket_associated_count").cast("double"), F.lit(0.0)).alias("linked"),
