@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import exact_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_counts
+from supportlake.llm import exact_dedup, language_model, mixing, neighbours, packing, quality, sharding, simhash, token_counts
 
 #: Grades of a document, worst first; documents of the best are kept.
 TOXIC, POOR, GOOD = 0, 1, 2
@@ -84,3 +84,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts and whether it stays."""
     return exact_dedup.mark_copies(documents(spark, data_dir))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of them, drawn by id, is kept out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.scores(documents(spark, data_dir), held_out)
