@@ -101,12 +101,13 @@ class NgramTrie:
         parts = [mapped[a:b] for a, b in zip(edges, edges[1:])]
         self.contexts, self.pointers, self.followers = map(EliasFano.from_buffer, parts[:3])
         self.codes = parts[3]
+        self._ranges = self.pointers.values().astype(np.int64)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The code of each key's count; 0 for unknown ones."""
         if not self.contexts.size:
             return np.zeros(len(keys), np.uint8)
         place, known = self.contexts.matches(keys >> WORD_BITS)
-        ranges = self.pointers.values().astype(np.int64)
-        found, there = self.followers.matches(place << WORD_BITS | keys & ((1 << WORD_BITS) - 1), ranges[place], ranges[place + 1])
+        wanted = place << WORD_BITS | keys & ((1 << WORD_BITS) - 1)
+        found, there = self.followers.matches(wanted, self._ranges[place], self._ranges[place + 1])
         return np.where(known & there, self.codes[found], 0).astype(np.uint8)
