@@ -54,14 +54,23 @@ def text_batches(docs: DataFrame, id_col: str, text_col: str, mark: Column) -> D
     return settled(made.select(F.monotonically_increasing_id().alias("batch"), "*"))
 
 
-def pack(data: bytes | np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data if isinstance(data, bytes) else data.tobytes())
+def pack(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
 
 
 def unpack(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Whole numbers with the bytes of equal worth together, as most of the upper ones are zero."""
+    return pack(np.ascontiguousarray(counts, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(unpack(data), np.uint8).reshape(8, -1).T.copy().view("<i8")[:, 0]
+
+
 def texts_of(sizes: np.ndarray, body: bytes) -> list[bytes]:
     """The texts of a batch."""
     ends = np.cumsum(sizes).tolist()

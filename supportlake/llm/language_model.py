@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlake.llm.batches import pack, text_batches, texts_of, unpack
+from supportlake.llm.batches import pack, pack_counts, text_batches, texts_of, unpack, unpack_counts
 from supportlake.llm.elias_fano import CONTEXT_BITS, LEVELS, WORD_BITS, EliasFano, NgramTrie
 from supportlake.llm.rows import settled
 
@@ -106,26 +106,26 @@ def scores(
                 out = []
                 for level, (keys, shard, at) in enumerate(_distinct(hashes, sizes, order, shards)):
                     at = at.reshape(-1, len(hashes))[:, learn]
-                    counts = np.bincount(at[at >= 0], minlength=len(keys)).astype("<u4")
+                    counts = np.bincount(at[at >= 0], minlength=len(keys))
                     cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(keys)]
                     for a, b in zip(cuts, cuts[1:]):
                         if a < b:
                             coded = EliasFano.of(keys[a:b], 3 if level else 6).to_bytes()
-                            out.append((row["batch"], level, int(shard[a]), pack(coded), pack(counts[a:b])))
+                            out.append((row["batch"], level, int(shard[a]), pack(coded), pack_counts(counts[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], message)
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [EliasFano.from_buffer(unpack(x.as_py())).values() for x in table["keys"]]
-        counts = [np.frombuffer(unpack(x.as_py()), "<u4") for x in table["counts"]]
+        counts = [unpack_counts(x.as_py()) for x in table["counts"]]
         seen = np.concatenate([k[c > 0] for k, c in zip(asked, counts)])
         keys, at = np.unique(seen, return_inverse=True)
         held = np.bincount(at, np.concatenate([c[c > 0] for c in counts]), len(keys)).astype(np.int64)
         if table["level"][0].as_py():
             trie = NgramTrie(keys.astype(np.int64), held)
-            found = [pack(trie.look_up(k.astype(np.int64))) for k in asked]
+            found = [pack(trie.look_up(k.astype(np.int64)).tobytes()) for k in asked]
         else:
             root, held = EliasFano.of(keys, 6), np.append(held, 0)
-            found = [pack(np.where(there, held[at], 0)) for at, there in map(root.matches, asked)]
+            found = [pack_counts(np.where(there, held[at], 0)) for at, there in map(root.matches, asked)]
         n = pa.array([int(held.sum())] * len(table)), pa.array([len(keys)] * len(table))
         return pa.table([table["batch"], table["level"], table["shard"], pa.array(found), *n],
                         ["batch", "level", "shard", "found", "total", "distinct"])
@@ -141,15 +141,16 @@ def scores(
         row = texts.to_pylist()[0]
         hashes, sizes = tokens(texts_of(row["sizes"], row["body"]))
         found = sorted(found.select(["level", "shard", "found"]).to_pylist(), key=lambda x: (x["level"], x["shard"]))
-        words, grams = (b"".join(unpack(x["found"]) for x in found if x["level"] == level) for level in (0, 1))
+        words = np.concatenate([unpack_counts(x["found"]) for x in found if x["level"] == 0])
+        grams = b"".join(unpack(x["found"]) for x in found if x["level"] == 1)
         (_, _, word_at), (_, _, gram_at) = _distinct(hashes, sizes, order, shards)
-        counts = np.frombuffer(words, np.int64)[word_at]
+        counts = words[word_at]
         codes = np.append(np.frombuffer(grams, np.uint8), 0)[gram_at.reshape(-1, len(hashes))]
         chance = base = (counts + 0.5) / (train + 0.5 * (vocabulary + 1))
         # How often the context occurred: known for single tokens, at most the next level for longer ones.
         starts = np.cumsum(sizes) - sizes
         before = np.roll(counts, 1)
-        before[starts] = np.frombuffer(words, np.int64)[word_at[starts + sizes - 1]]  # texts begin after an end
+        before[starts] = words[word_at[starts + sizes - 1]]  # texts begin after an end
         for n, code in enumerate(codes, 2):
             seen = np.minimum(LEVELS[code], before)
             added = prior(n, before, heaps)
