@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import exact_dedup, language_model, mixing, neighbours, packing, quality, sharding, simhash, token_counts
+from supportlake.llm import exact_dedup, language_model, mixing, neighbours, packing, quality, repeats, sharding, simhash, token_counts
 
 #: Grades of a document, worst first; documents of the best are kept.
 TOXIC, POOR, GOOD = 0, 1, 2
@@ -90,3 +90,11 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; a fifth of them, drawn by id, is kept out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.scores(documents(spark, data_dir), held_out)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier document holds."""
+    cut = repeats.without_repeats(documents(spark, data_dir), window=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
