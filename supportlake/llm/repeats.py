@@ -21,6 +21,9 @@ from supportlake.llm.rows import settled
 #: Bytes of an anchor; bits of its hash that a shard sees; bytes of text whose anchors share a shard.
 ANCHOR, KEY_BITS, SHARD_BYTES = 16, 38, 16_000_000
 
+#: Bytes of text that are cut into stretches at once.
+AT_ONCE = 1 << 15
+
 #: Stands for a missing id, which comes after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -39,14 +42,24 @@ def stretches(data: np.ndarray, sizes: np.ndarray, window: int, shards: int) ->
 
     ``data`` holds texts of ``sizes`` bytes. No window spans two texts; shorter texts have none.
     """
+    ends, found, text = np.cumsum(sizes), [], 0
+    while text < len(sizes):  # a few texts at a time, as their arrays fit a processor's cache
+        at = int(ends[text] - sizes[text])
+        stop = max(text + 1, int(np.searchsorted(ends, at + AT_ONCE, "right")))
+        first, windows, texts, key = _stretches(data[at : ends[stop - 1]], sizes[text:stop], window, shards)
+        found.append((first + at, windows, texts + text, key))
+        text = stop
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
+
+
+def _stretches(data: np.ndarray, sizes: np.ndarray, window: int, shards: int) -> tuple[np.ndarray, ...]:
     words = _words(data)
     mixed = (words ^ words >> np.uint64(33)) * np.uint64(0x9E3779B97F4A7C15)
     mixed[:-8] += np.roll(words, -8)[:-8] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
     # The place in the low bits makes the smallest value name its anchor, the first one among equals.
-    place_bits = np.uint64(max(len(data), 1).bit_length())
-    least = mixed >> place_bits << place_bits | np.arange(len(data), dtype=np.uint64)
+    least = mixed >> np.uint64(32) << np.uint64(32) | np.arange(len(data), dtype=np.uint64)
     span, width = window - ANCHOR + 1, 1
     while 2 * width <= span:
         least = np.minimum(least[: len(least) - width], least[width:])
@@ -56,7 +69,7 @@ def stretches(data: np.ndarray, sizes: np.ndarray, window: int, shards: int) ->
     ends = np.cumsum(sizes)
     text = np.repeat(np.arange(len(sizes)), sizes)
     valid = np.flatnonzero(np.arange(len(data)) + window <= ends[text])
-    anchor = (least[valid] & np.uint64((1 << int(place_bits)) - 1)).astype(np.int64)
+    anchor = (least[valid] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text[valid]) != 0)])) if len(valid) else valid
     found = mixed[anchor[first]]
     shard = (found >> np.uint64(KEY_BITS)).astype(np.int64) % shards
@@ -81,19 +94,20 @@ def _nearest_smaller(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
 def occurs_earlier(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
     """Whether the ``window`` bytes from each of ``starts`` also start in a text of a smaller owner.
 
-    This is the longest-previous-factor array cut off at ``window``: suffixes are ranked by prefixes of doubling
-    length, and among suffixes that agree the nearest ones of smaller owners are looked for on both sides.
+    This is the longest-previous-factor array cut off at ``window``: suffixes are sorted eight bytes at a time, and in
+    that order the nearest ones of smaller owners are looked for on both sides, as far as all bytes agree.
     """
-    rank, length = _words(data), 8
-    while length < window:
-        step = min(length, window - length)
-        _, rank = np.unique(rank, return_inverse=True)
-        follow = np.zeros_like(rank)
-        follow[: len(rank) - step] = rank[step:] + 1
-        rank, length = rank << 32 | follow, length + step
-    order = np.argsort(rank[starts], kind="stable")
-    runs, values = rank[starts][order], owners[order]
-    earlier = np.empty(len(starts), bool)
+    words = _words(data)
+    order, runs = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for at in range(0, window, 8):
+        part = words[starts[order] + at] >> np.uint64(8 * max(0, at + 8 - window))
+        turn = np.lexsort((part, runs))
+        order, runs, part = order[turn], runs[turn], part[turn]
+        new = np.concatenate([[True], (np.diff(runs) != 0) | (part[1:] != part[:-1])]) if len(order) else np.zeros(0, bool)
+        alone = new & np.append(new[1:], True)  # such a suffix has no equal, whatever follows
+        order, runs = order[~alone], np.cumsum(new)[~alone]
+    values = owners[order]
+    earlier = np.zeros(len(starts), bool)
     earlier[order] = _nearest_smaller(values, runs) | _nearest_smaller(values[::-1], runs[::-1])[::-1]
     return earlier
 
