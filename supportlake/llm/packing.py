@@ -10,6 +10,7 @@ from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from supportlake.llm.rows import ranked, settled
 
@@ -31,6 +33,8 @@ LARGE, GROUPS = 1 / 8, 24
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 300_000
 
+PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
+
 
 class Run(NamedTuple):
     """``count`` pieces of one length, ``each`` to a sequence, at ``offset`` in sequences from ``sequence`` on."""
@@ -152,11 +156,24 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+def word_ids(word: bytes, tokenizer: Tokenizer, model: Model) -> bytes:
+    """The ids of a word, as little-endian 32-bit numbers.
+
+    Words of plain letters, the most of all, go straight to the ``model``, which is several times faster: to the
+    ``tokenizer`` they are one token in lower case, and a full stop or comma after them is another.
+    """
+    plain = PLAIN.fullmatch(word)
+    if not plain:
+        return np.array(tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+    parts = (part.decode("ascii") for part in plain.groups() if part)
+    return b"".join(token.id.to_bytes(4, "little") for part in parts for token in model.tokenize(part.lower()))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces ``(id, piece, start, length, ids_crc32)`` of each row's token ids, closed by the id ``end``.
 
-    ``tokenizer`` is the path of a definition whose tokens never span blanks, so the ids of a text are those of its
-    words and each distinct word is tokenised once. Only texts of over ``capacity`` ids are cut.
+    ``tokenizer`` is the path of a definition that lower-cases, splits letters from signs and drops blanks, so the ids
+    of a text are those of its words and each distinct word is tokenised once. Only texts of over ``capacity`` ids are cut.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -164,14 +181,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, id_co
     closing = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = _tokenizer(definition).encode_batch_fast, {}
+        made, known = _tokenizer(definition), {}
+        model = made.model
         for batch in batches:
             found = []
             for row, text in enumerate(batch.column(1)):
                 words = (text.as_py() or "").encode("utf-8").split()
-                new = list(set(words).difference(known))
-                for word, tokens in zip(new, encode([w.decode("utf-8") for w in new], add_special_tokens=False)):
-                    known[word] = np.array(tokens.ids, "<u4").tobytes()
+                for word in set(words).difference(known):
+                    known[word] = word_ids(word, made, model)
                 ids = b"".join(map(known.__getitem__, words)) + closing
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
