@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
 from supportlake.llm.rows import ranked, settled
 
@@ -31,9 +32,11 @@ from supportlake.llm.rows import ranked, settled
 LARGE, GROUPS = 1 / 8, 24
 
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
-PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
+#: Western letters, which have a single spelling and lower case, and the letters that stand for their bytes.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 class Run(NamedTuple):
@@ -162,17 +165,18 @@ def word_ids(word: bytes, tokenizer: Tokenizer, model: Model) -> bytes:
     Words of plain letters, the most of all, go straight to the ``model``, which is several times faster: to the
     ``tokenizer`` they are one token in lower case, and a full stop or comma after them is another.
     """
-    plain = PLAIN.fullmatch(word)
+    text = word.decode("utf-8")
+    plain = PLAIN.fullmatch(text)
     if not plain:
-        return np.array(tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
-    parts = (part.decode("ascii") for part in plain.groups() if part)
-    return b"".join(token.id.to_bytes(4, "little") for part in parts for token in model.tokenize(part.lower()))
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    parts = (part if part.isascii() else BYTES.pre_tokenize_str(part)[0][0] for part in (plain[1].lower(), plain[2]) if part)
+    return b"".join(token.id.to_bytes(4, "little") for part in parts for token in model.tokenize(part))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces ``(id, piece, start, length, ids_crc32)`` of each row's token ids, closed by the id ``end``.
 
-    ``tokenizer`` is the path of a definition that lower-cases, splits letters from signs and drops blanks, so the ids
+    ``tokenizer`` is the path of a definition that lower-cases, splits letters from signs, drops blanks and works on bytes, so the ids
     of a text are those of its words and each distinct word is tokenised once. Only texts of over ``capacity`` ids are cut.
     """
     with open(tokenizer, encoding="utf-8") as file:
