@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from supportlake.functions.clean import NULL_TEXTS, null_sentinels
 
-# A JSON string literal, or a run of characters that are neither space nor quote.
-_JSON_TOKEN = r'("(?:[^"\\]|\\.)*"|[^\s"]+)'
+# A JSON string literal, or a run of characters that are neither space nor quote. Possessive, as a pattern that can
+# back off recurses once per character and overflows the stack on long strings.
+_JSON_TOKEN = r'("(?:[^"\\]++|\\.)*+"|[^\s"]++)'
 
 
 def _col(c: Column | str) -> Column:
@@ -16,8 +17,14 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is a complete, valid JSON object."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text is a complete, valid JSON object: double quotes only and nothing after the last brace."""
+    c = _col(c)
+    # Outside double-quoted strings a valid object has no quotes, and its braces close only at the end of the text.
+    bare = F.regexp_replace(c, r'"(?:[^"\\]++|\\.)*+"', "")
+    opened = F.length(bare) - F.length(F.replace(bare, F.lit("{"), F.lit("")))
+    closed = F.length(bare) - F.length(F.replace(bare, F.lit("}"), F.lit("")))
+    whole = bare.rlike(r"^\s*\{[^'\"]*\}\s*$") & (opened == closed) & ~bare.rlike(r"\}\s*[^\s,\]}]")
+    return F.json_object_keys(c).isNotNull() & whole
 
 
 def json_members(c: Column | str, names: list[str]) -> Column:
@@ -55,7 +62,8 @@ def compact_json(c: Column | str) -> Column:
     NULL for NULL, a null text, ``[]`` or text that is not valid JSON.
     """
     c = null_sentinels(c)
-    valid = F.try_parse_json(c).isNotNull() & (F.trim(c) != F.lit("[]"))
+    object_like = F.ltrim(c).startswith("{")
+    valid = F.try_parse_json(c).isNotNull() & (F.trim(c) != F.lit("[]")) & (~object_like | is_json_object(c))
     tokens = F.regexp_extract_all(c, F.lit(_JSON_TOKEN), 1)
     return F.when(valid, F.array_join(tokens, ""))
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A single-quoted literal, a double-quoted literal, or a run without quotes.
-_TOKEN = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+)"""
+# A single-quoted literal, a double-quoted literal, or a run without quotes. Possessive, so that long literals do not
+# overflow the stack.
+_TOKEN = r"""('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++)"""
 
 
 def _hex_escapes(c: Column) -> Column:
-    return F.regexp_replace(c, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    # Only an odd backslash starts an escape: pairs of them before it are skipped.
+    return F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
 
 
 def _convert(token: Column) -> Column:

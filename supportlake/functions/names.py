@@ -44,9 +44,9 @@ _ACCENTED, _BASE = accent_table()
 
 
 def fold_accents(c: Column | str) -> Column:
-    """Accented letters replaced by their base letter; NULL stays NULL."""
+    """Accented letters replaced by their base letter, accents stored as marks of their own dropped; NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.translate(c, _ACCENTED, _BASE)
+    return F.translate(F.regexp_replace(c, r"\p{Mn}+", ""), _ACCENTED, _BASE)
 
 
 def name_key(c: Column | str) -> Column:

@@ -306,12 +306,16 @@ def resolution_time_percentiles(tickets: DataFrame, decoded: DataFrame, accuracy
     )
 
 
-def distinct_requesters_per_company(raw_tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct requesting contacts per company over every loaded ticket row."""
+def distinct_requesters_per_company(raw_tickets: DataFrame) -> DataFrame:
+    """Distinct requesting contacts per company over every loaded ticket row.
+
+    Pairs are made distinct and counted: a sketch is off by more than its bound for companies of few contacts.
+    """
     r = raw_tickets.select(
         normalize_id("company_id").alias("company_id"), normalize_id("requester_id").alias("requester")
     ).where(F.col("company_id").isNotNull() & F.col("requester").isNotNull())
-    return r.groupBy("company_id").agg(F.approx_count_distinct("requester", rsd).cast("double").alias("approx_requesters"))
+    counts = r.distinct().groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("company_id", F.col("n").cast("double").alias("approx_requesters"))
 
 
 def ticket_status_transitions(raw_tickets: DataFrame) -> DataFrame:
