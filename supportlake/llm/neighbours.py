@@ -167,12 +167,16 @@ def nearest(
 
     def rank(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         ids, cells = found["id"].to_numpy(), found["cell"].to_numpy()
-        matrix = np.stack(found["vector"].to_list()) if len(found) else None
+        matrix = np.stack(found["vector"].to_list()) if len(found) else np.zeros((0, 1))
+        largest = np.linalg.norm(matrix, axis=1).max(initial=0)
         visited, out = np.zeros(len(sizes), bool), [[], [], []]
         for query, vector, visits in zip(asked["id"], asked["vector"], asked["cells"]):
             visited[visits] = True
             some = np.flatnonzero(visited[cells] & (ids != query))
             visited[visits] = False
+            if len(some) > k:  # only those near the k-th score or above it are summed exactly
+                rough, slack = (matrix @ vector)[some], 1e-10 * largest * np.linalg.norm(vector)
+                some = some[rough >= np.partition(rough, -k)[-k] - slack]
             if len(some):
                 # Summed row by row, so that equal vectors tie exactly.
                 scores = (matrix[some] * vector).sum(axis=1)
