@@ -76,7 +76,7 @@ class LinkPagedReader(_PagedReader):
         url = partition.url
         if self.updated_since:
             sep = "&" if "?" in url else "?"
-            url = f"{url}{sep}updated_since={urllib.parse.quote(self.updated_since)}"
+            url = f"{url}{sep}{self.options.get('since_parameter') or 'updated_since'}={urllib.parse.quote(self.updated_since)}"
         while url:
             status, headers, body = transport.get(url)
             if status != 200:
