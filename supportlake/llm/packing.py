@@ -34,9 +34,11 @@ LARGE, GROUPS = 1 / 8, 24
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 600_000
 
-#: Western letters, which have a single spelling and lower case, and the letters that stand for their bytes.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+#: Western letters, which have a single spelling and lower case, then signs that open no contraction or special token.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+
+#: The letters that stand for the bytes of an accented one.
+BYTES = {code: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0] for code in range(ord("ß"), ord("ÿ") + 1)}
 
 
 class Run(NamedTuple):
@@ -163,14 +165,17 @@ def word_ids(word: bytes, tokenizer: Tokenizer, model: Model) -> bytes:
     """The ids of a word, as little-endian 32-bit numbers.
 
     Words of plain letters, the most of all, go straight to the ``model``, which is several times faster: to the
-    ``tokenizer`` they are one token in lower case, and a full stop or comma after them is another.
+    ``tokenizer`` they are one token in lower case, and the signs after them are another.
     """
     text = word.decode("utf-8")
     plain = PLAIN.fullmatch(text)
     if not plain:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    parts = (part if part.isascii() else BYTES.pre_tokenize_str(part)[0][0] for part in (plain[1].lower(), plain[2]) if part)
-    return b"".join(token.id.to_bytes(4, "little") for part in parts for token in model.tokenize(part))
+    letters = plain[1].lower()
+    found = model.tokenize(letters if letters.isascii() else letters.translate(BYTES))
+    if plain[2]:
+        found += model.tokenize(plain[2])
+    return b"".join([token.id.to_bytes(4, "little") for token in found])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
