@@ -2,12 +2,17 @@
 
 Each job takes ``(spark, data_dir)`` and returns the stored result as a
 DataFrame. Current-state tables are upserted (or rebuilt) into versioned
-Parquet stores in a fresh run folder under ``spark.checkpoint.dir``; reports
-are returned unstored.
+Parquet stores; reports are returned unstored.
+
+Jobs that store a table take ``tables_root``, the folder where tables live from
+run to run: rows of equal keys are replaced there and all others stay. Without
+it, a run keeps its table in a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,50 +29,53 @@ from supportlake.session import workspace
 from supportlake.sources.store import VersionedTable, batch_id_now
 
 
-def _upsert(spark: SparkSession, name: str, batch: DataFrame, keys: list[str]) -> DataFrame:
-    store = VersionedTable(spark, workspace(spark, name))
-    return store.upsert(batch, keys, batch_id_now())
+def _table(spark: SparkSession, name: str, tables_root: str | None, partition_by: Sequence[str] = ()) -> VersionedTable:
+    root = f"{tables_root.rstrip('/')}/{name}" if tables_root else workspace(spark, name)
+    return VersionedTable(spark, root, partition_by)
+
 
+def _upsert(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], tables_root: str | None) -> DataFrame:
+    return _table(spark, name, tables_root).upsert(batch, keys, batch_id_now())
 
-def _rebuild(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    store = VersionedTable(spark, workspace(spark, name))
-    return store.write(df, batch_id_now())
 
+def _rebuild(spark: SparkSession, name: str, df: DataFrame, tables_root: str | None) -> DataFrame:
+    return _table(spark, name, tables_root).write(df, batch_id_now())
 
-def agents_current(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def agents_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current helpdesk agents into the agents table."""
-    return _upsert(spark, "fd_agents", ModelSet(spark, data_dir).agents, ["agent_id"])
+    return _upsert(spark, "fd_agents", ModelSet(spark, data_dir).agents, ["agent_id"], tables_root)
 
 
-def groups_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def groups_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current helpdesk groups into the groups table."""
-    return _upsert(spark, "fd_groups", ModelSet(spark, data_dir).groups, ["group_id"])
+    return _upsert(spark, "fd_groups", ModelSet(spark, data_dir).groups, ["group_id"], tables_root)
 
 
-def helpdesk_contacts_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def helpdesk_contacts_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current helpdesk contacts into the contacts table."""
-    return _upsert(spark, "fd_contacts", ModelSet(spark, data_dir).contacts, ["contact_id"])
+    return _upsert(spark, "fd_contacts", ModelSet(spark, data_dir).contacts, ["contact_id"], tables_root)
 
 
-def ticket_fields_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_fields_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current ticket field definitions into the ticket-fields table."""
-    return _upsert(spark, "fd_ticket_fields", ModelSet(spark, data_dir).ticket_fields, ["ticket_field_id"])
+    return _upsert(spark, "fd_ticket_fields", ModelSet(spark, data_dir).ticket_fields, ["ticket_field_id"], tables_root)
 
 
-def companies_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def companies_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Rebuild the companies table from the newest company snapshot."""
-    return _rebuild(spark, "fd_companies", ModelSet(spark, data_dir).companies)
+    return _rebuild(spark, "fd_companies", ModelSet(spark, data_dir).companies, tables_root)
 
 
-def tickets_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def tickets_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert the full typed ticket table (33 columns)."""
-    return _upsert(spark, "fd_tickets", ModelSet(spark, data_dir).tickets, ["ticket_id"])
+    return _upsert(spark, "fd_tickets", ModelSet(spark, data_dir).tickets, ["ticket_id"], tables_root)
 
 
-def ticket_core_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_core_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert the core ticket columns into the ticket table."""
     core = helpdesk.ticket_core(ModelSet(spark, data_dir).tickets)
-    return _upsert(spark, "fd_tickets_core", core, ["ticket_id"])
+    return _upsert(spark, "fd_tickets_core", core, ["ticket_id"], tables_root)
 
 
 def ticket_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,43 +98,43 @@ def ticket_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_view.publish_view(ModelSet(spark, data_dir).ticket_details)
 
 
-def managed_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def managed_customers_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current managed customer accounts."""
     return _upsert(
-        spark, "sf_managed_customers", ModelSet(spark, data_dir).managed, ["sf_managed_customer_account_id"]
+        spark, "sf_managed_customers", ModelSet(spark, data_dir).managed, ["sf_managed_customer_account_id"], tables_root
     )
 
 
-def unmanaged_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmanaged_customers_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current unmanaged customer accounts."""
     return _upsert(
-        spark, "sf_unmanaged_customers", ModelSet(spark, data_dir).unmanaged, ["sf_unmanaged_customer_account_id"]
+        spark, "sf_unmanaged_customers", ModelSet(spark, data_dir).unmanaged, ["sf_unmanaged_customer_account_id"], tables_root
     )
 
 
-def prospects_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def prospects_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current opportunities with their prospect account."""
-    return _upsert(spark, "sf_prospects", ModelSet(spark, data_dir).prospects, ["sf_prospects_account_id"])
+    return _upsert(spark, "sf_prospects", ModelSet(spark, data_dir).prospects, ["sf_prospects_account_id"], tables_root)
 
 
-def crm_contacts_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_contacts_current(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Upsert current CRM contacts."""
-    return _upsert(spark, "sf_contacts", ModelSet(spark, data_dir).crm_contacts, ["contact_id"])
+    return _upsert(spark, "sf_contacts", ModelSet(spark, data_dir).crm_contacts, ["contact_id"], tables_root)
 
 
-def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Rebuild the unified account list."""
-    return _rebuild(spark, "sf_accounts", ModelSet(spark, data_dir).accounts)
+    return _rebuild(spark, "sf_accounts", ModelSet(spark, data_dir).accounts, tables_root)
 
 
-def company_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_domains(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Rebuild the domain ownership table."""
-    return _rebuild(spark, "fd_company_domains", ModelSet(spark, data_dir).company_domains)
+    return _rebuild(spark, "fd_company_domains", ModelSet(spark, data_dir).company_domains, tables_root)
 
 
-def company_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_sync(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Rebuild the reverse-sync table."""
-    return _rebuild(spark, "fd_company_webhook", ModelSet(spark, data_dir).company_sync)
+    return _rebuild(spark, "fd_company_webhook", ModelSet(spark, data_dir).company_sync, tables_root)
 
 
 def active_company_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,27 +312,29 @@ def quarantine_invalid_ticket_rows(spark: SparkSession, data_dir: str) -> DataFr
 # ---- loads, history and payloads ------------------------------------------------------
 
 
-def replay_ticket_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_ticket_upserts(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Apply every ticket load in stamp order as last-load-wins upserts into a new table version."""
     raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
     batch = loads.upsert_rows(loads.collapse_loads(raw))
-    store = VersionedTable(spark, workspace(spark, "fd_tickets_replay"))
+    store = _table(spark, "fd_tickets_replay", tables_root)
     last = raw.select(F.max("inserted_time")).first()[0] or batch_id_now()
     return store.upsert(batch, ["ticket_id"], str(last))
 
 
-def ticket_history_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_history_days(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """History keys after replaying every ticket load, upserted into the history table."""
     rows = loads.history_day_rows(ModelSet(spark, data_dir).raw("fd_tickets_raw"))
-    store = VersionedTable(spark, workspace(spark, "fd_tickets_history_days"), partition_by=["last_update_day"])
+    store = _table(spark, "fd_tickets_history_days", tables_root, ["last_update_day"])
     return store.upsert(rows, ["id"], batch_id_now()).select("id", "ticket_id", "last_update", "status")
 
 
-def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-grain ticket history: this run's view rows upserted by MD5 key."""
-    m = ModelSet(spark, data_dir)
+def ticket_history(
+    spark: SparkSession, data_dir: str, tables_root: str | None = None, as_of: str = ticket_view.DEFAULT_AS_OF
+) -> DataFrame:
+    """The day-grain ticket history: this run's view rows upserted by MD5 key, so that older days stay as they were."""
+    m = ModelSet(spark, data_dir, as_of)
     rows = ticket_view.history_rows(m.detail_rows)
-    store = VersionedTable(spark, workspace(spark, "fd_tickets_history"), partition_by=["last_update_day"])
+    store = _table(spark, "fd_tickets_history", tables_root, ["last_update_day"])
     return store.upsert(rows, ["id"], batch_id_now()).drop("last_update_day")
 
 
@@ -436,10 +446,10 @@ def hourly_ticket_updates_stream(spark: SparkSession, data_dir: str) -> DataFram
 # ---- delivery and the nightly run ----------------------------------------------------
 
 
-def deliver_sync_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliver_sync_payloads(spark: SparkSession, data_dir: str, env: str = "prod", hour_now: int = 22) -> DataFrame:
     """Post both sync feeds through a recording transport and store the delivery log.
 
-    The full feed is held until 22:00; the active feed has no hour gate.
+    At ``hour_now`` before 22 the full feed is held; the active feed has no hour gate. In ``env`` "stg" nothing is sent.
     Production runs pass ``transport="http"`` and the webhook URL instead.
     """
     from supportlake.sources.webhook import deliver
@@ -447,24 +457,24 @@ def deliver_sync_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ModelSet(spark, data_dir)
     root = workspace(spark, "webhook")
     spec = f"pages:{root}/sink"
-    full = deliver(_payloads(m.company_sync, 100), "https://hooks.example/company-info", "company_info", "prod", 22, 22, spec)
+    full = deliver(_payloads(m.company_sync, 100), "https://hooks.example/company-info", "company_info", env, hour_now, 22, spec)
     active = deliver(
-        _payloads(m.active_company_sync, 1), "https://hooks.example/company-info-active", "company_info_active", "prod", 22, 0, spec
+        _payloads(m.active_company_sync, 1), "https://hooks.example/company-info-active", "company_info_active", env, hour_now, 0, spec
     )
     log = full.withColumn("feed", F.lit("company_info")).unionByName(active.withColumn("feed", F.lit("company_info_active")))
     return VersionedTable(spark, f"{root}/log").write(log, batch_id_now())
 
 
-def refresh_from_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_from_staged(
+    spark: SparkSession, data_dir: str, tables_root: str | None = None, as_of: str = ticket_view.DEFAULT_AS_OF
+) -> DataFrame:
     """Run every transform in dependency order over the staged raw tables and post both feeds.
 
     Returns the run report: rows written per table.
     """
     from supportlake.plans.refresh import run_transforms
 
-    root = workspace(spark, "nightly")
-    report = run_transforms(spark, ModelSet(spark, data_dir), root)
-    return report
+    return run_transforms(spark, ModelSet(spark, data_dir, as_of), tables_root or workspace(spark, "nightly"))
 
 
 def escalation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

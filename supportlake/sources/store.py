@@ -5,6 +5,10 @@ complete version (one with Spark's ``_SUCCESS`` marker). A failed or half
 written batch is never visible, the previous version stays as it was, and
 earlier versions remain as backups. This gives upsert and rebuild semantics on
 plain Parquet without overwriting a table that is being read.
+
+An upsert into a partitioned table stores only the partitions that the batch
+touches. Such a version (``batch=<id>-update``) builds on the ones before it:
+of every partition folder, the newest is read.
 """
 
 from __future__ import annotations
@@ -16,8 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from supportlake.operators.upsert import upsert
+from supportlake.session import ensure_checkpoint_dir
 from supportlake.sources import files
 
+#: Ends the name of a version that holds only the partitions it changed.
+UPDATE = "-update"
+
 
 class VersionedTable:
     """A table stored as immutable, numbered Parquet versions under ``root``."""
@@ -51,11 +59,19 @@ class VersionedTable:
         return df.select(*[f"`{f.name}`" for f in schema.fields])
 
     def current(self, before: str | None = None, schema: StructType | None = None) -> DataFrame | None:
-        """The newest complete version (older than ``before`` if given), or None."""
+        """The table as of its newest complete version (older than ``before`` if given), or None."""
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
             return None
-        return self.read(vs[-1], schema)
+        if not vs[-1].endswith(UPDATE):
+            return self.read(vs[-1], schema)
+        whole = max(i for i, v in enumerate(vs) if not v.endswith(UPDATE))
+        newest = {folder: self.path(v) for v in vs[whole:] for folder in files.list_dirs(self.spark, self.path(v)) if "=" in folder}
+        if not newest:
+            return self.read(vs[whole], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.option("basePath", self.root).parquet(*[f"{path}/{folder}" for folder, path in newest.items()])
+        return df.drop("batch") if schema is None else df.select(*[f"`{f.name}`" for f in schema.fields])
 
     def write(self, df: DataFrame, batch_id: str, keys: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as version ``batch_id`` and return it read back.
@@ -80,8 +96,23 @@ class VersionedTable:
         return self.read(batch_id, df.schema).select(*df.columns)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: str) -> DataFrame:
-        """Replace-into by ``keys`` and store the result as a new version."""
-        return self.write(upsert(self.current(schema=batch.schema), batch, keys), batch_id, keys)
+        """Replace-into by ``keys`` and store the result as a new version.
+
+        In a partitioned table a key must never change its partition; only the
+        partitions that ``batch`` has rows for are read and written.
+        """
+        stored = self.current(before=batch_id, schema=batch.schema)
+        if stored is None or not self.partition_by:
+            return self.write(upsert(stored, batch, keys), batch_id, keys)
+        ensure_checkpoint_dir(self.spark)
+        batch = batch.checkpoint()  # read twice: for its partitions and for its rows
+        part = F.col(self.partition_by[0])
+        values = [row[0] for row in batch.select(part).distinct().collect()]  # one per folder
+        touched = part.isin([v for v in values if v is not None])
+        if None in values:
+            touched = touched | part.isNull()
+        self.write(upsert(stored.where(touched), batch, keys), batch_id + UPDATE, keys)
+        return self.current(schema=batch.schema)
 
 
 def batch_id_now() -> str:

@@ -1,5 +1,9 @@
-"""Versioned Parquet stores: empty versions keep their columns."""
+"""Versioned Parquet stores: empty versions keep their columns, tables live on, upserts touch only their partitions."""
 
+import os
+
+from rows import raw, ticket
+from supportlake.plans import jobs
 from supportlake.sources.store import VersionedTable
 
 
@@ -16,8 +20,6 @@ def test_empty_partitioned_version_reads_back(spark, scratch):
 
 
 def _parquet_files(root):
-    import os
-
     return [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
 
 
@@ -53,3 +55,33 @@ def test_partitioned_write_splits_one_hot_day(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     hot = _parquet_files(f"{store.path('001')}/day=2024-03-01")
     assert len(hot) > 1
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, scratch):
+    columns = "id string, day string, status string"
+    store = VersionedTable(spark, f"{scratch}/touched", partition_by=["day"])
+    store.upsert(spark.createDataFrame([("a", "d1", "2"), ("b", "d1", "2"), ("c", "d2", "2"), ("n", None, "2")], columns), ["id"], "001")
+    store.upsert(spark.createDataFrame([("b", "d1", "3"), ("e", "d3", "3")], columns), ["id"], "002")
+    out = store.upsert(spark.createDataFrame([("n", None, "4"), ("e", "d3", "4")], columns), ["id"], "003")
+    expected = {("a", "d1", "2"), ("b", "d1", "3"), ("c", "d2", "2"), ("e", "d3", "4"), ("n", None, "4")}
+    assert {tuple(r) for r in out.collect()} == expected and out.count() == 5
+    assert {tuple(r) for r in store.current().select("id", "day", "status").collect()} == expected
+    folders = {name for name in os.listdir(store.path("002-update")) if "=" in name}
+    assert folders == {"day=d1", "day=d3"}
+    # a rebuild hides everything before it
+    assert store.write(out.where("id = 'a'"), "004").count() == store.current().count() == 1
+
+
+def test_tables_live_across_runs(spark, scratch):
+    def run(day, tickets):
+        folder = f"{scratch}/{day}"
+        raw(spark, "fd_tickets_raw", tickets, f"202403{day}060000").write.parquet(f"{folder}/fd_tickets_raw.parquet")
+        jobs.ticket_history_days(spark, folder, f"{scratch}/tables")
+        return jobs.ticket_core_current(spark, folder, f"{scratch}/tables")
+
+    run("05", [ticket("1", "2024-03-04T10:00:00Z"), ticket("2", "2024-03-04T11:00:00Z")])
+    now = run("06", [ticket("2", "2024-03-05T09:00:00Z", status="4"), ticket("3", "2024-03-05T12:00:00Z")])
+    assert sorted(r["ticket_id"] for r in now.collect()) == ["1", "2", "3"]
+    history = VersionedTable(spark, f"{scratch}/tables/fd_tickets_history_days", ["last_update_day"]).current()
+    days = {(r["ticket_id"], str(r["last_update_day"]), r["status"]) for r in history.collect()}
+    assert days == {("1", "2024-03-04", "2"), ("2", "2024-03-04", "2"), ("2", "2024-03-05", "4"), ("3", "2024-03-05", "2")}
