@@ -221,9 +221,11 @@ def ticket_lifecycle_times(tickets_df: DataFrame) -> DataFrame:
 
 
 def first_responses(raw: DataFrame) -> DataFrame:
-    """``ticket_id`` with the first agent response time of its chosen row."""
+    """``ticket_id``, group, creation and first agent response time of each ticket's chosen row."""
     rows = current_ticket_rows(raw)
     return rows.select(
         F.col("_id").alias("ticket_id"),
+        normalize_id("group_id").alias("ticket_group_id"),
+        parse_instant(text("created_at")).alias("ticket_created_at"),
         parse_instant(member(F.col("_st"), "first_responded_at")).alias("first_responded_at"),
     )

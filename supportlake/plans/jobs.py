@@ -230,7 +230,7 @@ def agent_open_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_response_hours_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean first-response hours per group."""
     m = ModelSet(spark, data_dir)
-    return reports.first_response_hours_by_group(m.tickets, helpdesk.first_responses(m.raw("fd_tickets_raw")), m.groups)
+    return reports.first_response_hours_by_group(helpdesk.first_responses(m.raw("fd_tickets_raw")), m.groups)
 
 
 def tag_counts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def escalation_rate_by_platform(spark: SparkSession, data_dir: str) -> DataFrame
 def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate resolution-hour percentiles per decoded priority."""
     m = ModelSet(spark, data_dir)
-    return reports.resolution_time_percentiles(m.tickets, m.decoded)
+    return reports.resolution_time_percentiles(ticket_view.decode_status(m.tickets, m.ticket_fields))
 
 
 def distinct_requesters_per_company(spark: SparkSession, data_dir: str) -> DataFrame:

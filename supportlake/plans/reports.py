@@ -7,6 +7,8 @@ up as one oversized task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,21 +102,18 @@ def orphan_ticket_references(
     tickets: DataFrame, companies: DataFrame, agents: DataFrame, groups: DataFrame, contacts: DataFrame
 ) -> DataFrame:
     """Per reference kind, tickets pointing at ids no current table holds (always four rows)."""
-    kinds = [
-        ("company", "ticket_company_id", companies.select(F.col("company_id").alias("_ref"))),
-        ("agent", "ticket_agent_id", agents.select(F.col("agent_id").alias("_ref"))),
-        ("group", "ticket_group_id", groups.select(F.col("group_id").alias("_ref"))),
-        ("contact", "ticket_contact_id", contacts.select(F.col("contact_id").alias("_ref"))),
-    ]
-    out = None
-    for kind, col, ids in kinds:
-        refs = tickets.select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull())
-        orphans = refs.join(ids, "_ref", "left_anti")
-        part = orphans.agg(
-            F.count("*").alias("orphan_tickets"), F.countDistinct("_ref").alias("missing_ids")
-        ).select(F.lit(kind).alias("kind"), "orphan_tickets", "missing_ids")
-        out = part if out is None else out.unionByName(part)
-    return out
+    holders = {"company": companies, "agent": agents, "group": groups, "contact": contacts}
+    known = reduce(DataFrame.unionByName, [
+        df.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("ref")) for kind, df in holders.items()
+    ])
+    # One pass over the tickets gives all four references; each id is counted before it is looked up.
+    refs = tickets.select(F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(f"ticket_{kind}_id").alias("ref")) for kind in holders
+    ])).alias("r")).select("r.*").where("ref is not null")
+    missing = refs.groupBy("kind", "ref").agg(F.count("*").alias("n")).join(known, ["kind", "ref"], "left_anti")
+    counts = missing.groupBy("kind").agg(F.sum("n").alias("orphan_tickets"), F.count("*").alias("missing_ids"))
+    kinds = tickets.sparkSession.createDataFrame([(kind,) for kind in holders], "kind string")
+    return kinds.join(counts, "kind", "left").fillna(0, ["orphan_tickets", "missing_ids"])
 
 
 def unmatched_companies(companies: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -240,10 +239,9 @@ def agent_open_workload(tickets: DataFrame, agents: DataFrame) -> DataFrame:
     )
 
 
-def first_response_hours_by_group(tickets: DataFrame, responses: DataFrame, groups: DataFrame) -> DataFrame:
+def first_response_hours_by_group(responses: DataFrame, groups: DataFrame) -> DataFrame:
     """Mean hours from creation to first agent response, per group."""
-    t = tickets.select("ticket_id", "ticket_group_id", "ticket_created_at").join(responses, "ticket_id", "inner")
-    t = t.where(
+    t = responses.where(
         F.col("ticket_created_at").isNotNull()
         & F.col("first_responded_at").isNotNull()
         & (F.col("first_responded_at") >= F.col("ticket_created_at"))
@@ -285,16 +283,13 @@ def escalation_rate_by_platform(tickets: DataFrame) -> DataFrame:
     )
 
 
-def resolution_time_percentiles(tickets: DataFrame, decoded: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def resolution_time_percentiles(decoded: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and 90th percentile hours from creation to resolution, per priority.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches across tasks, so a dominant priority costs no extra memory.
     """
-    t = tickets.select("ticket_id", "ticket_created_at", "ticket_resolved_at").join(
-        decoded.select("ticket_id", "priority"), "ticket_id", "inner"
-    )
-    t = t.where(
+    t = decoded.where(
         F.col("ticket_created_at").isNotNull()
         & F.col("ticket_resolved_at").isNotNull()
         & (F.col("ticket_resolved_at") >= F.col("ticket_created_at"))
@@ -329,23 +324,15 @@ def ticket_status_transitions(raw_tickets: DataFrame) -> DataFrame:
 
 def reopened_tickets(raw_tickets: DataFrame) -> DataFrame:
     """Tickets resolved or closed and later reopened, with when each first happened."""
-    v = with_previous(ticket_versions(raw_tickets))
     fin = F.col("status").isin(*FINISHED_CODES)
     prev_fin = F.coalesce(F.col("prev_status").isin(*FINISHED_CODES), F.lit(False))
-    per = v.groupBy("ticket_id").agg(
-        F.min(F.when(fin, F.col("updated"))).alias("first_finished_at"),
+    so_far = Window.partitionBy("ticket_id").orderBy("updated")
+    v = with_previous(ticket_versions(raw_tickets)).withColumn("_finished", F.min(F.when(fin, F.col("updated"))).over(so_far))
+    return v.groupBy("ticket_id").agg(
+        F.min("_finished").alias("first_finished_at"),
+        F.min(F.when(~fin & F.col("_finished").isNotNull(), F.col("updated"))).alias("reopened_at"),
         _count_if(~fin & prev_fin).alias("reopen_count"),
     ).where(F.col("reopen_count") > 0)
-    opened = v.where(~fin).select("ticket_id", F.col("updated").alias("_u"))
-    first_reopen = (
-        opened.join(per.select("ticket_id", "first_finished_at"), "ticket_id", "inner")
-        .where(F.col("_u") > F.col("first_finished_at"))
-        .groupBy("ticket_id")
-        .agg(F.min("_u").alias("reopened_at"))
-    )
-    return per.join(first_reopen, "ticket_id", "inner").select(
-        "ticket_id", "first_finished_at", "reopened_at", "reopen_count"
-    )
 
 
 def ticket_backlog_by_day(raw_tickets: DataFrame, start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:

@@ -29,9 +29,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``, making the folders above it."""
     fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
         raise OSError(f"could not rename {src} to {dst}")
 
 

@@ -13,7 +13,7 @@ of every partition folder, the newest is read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from supportlake.operators.upsert import upsert
 from supportlake.session import ensure_checkpoint_dir
 from supportlake.sources import files
 
+Merge = Callable[[DataFrame | None, DataFrame, Sequence[str]], DataFrame]
+
 #: Ends the name of a version that holds only the partitions it changed.
 UPDATE = "-update"
 
@@ -95,15 +97,17 @@ class VersionedTable:
         w.parquet(self.path(batch_id))
         return self.read(batch_id, df.schema).select(*df.columns)
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: str) -> DataFrame:
+    def upsert(self, batch: DataFrame, keys: Sequence[str], batch_id: str, merge: Merge = upsert) -> DataFrame:
         """Replace-into by ``keys`` and store the result as a new version.
 
+        ``merge`` takes the stored rows (None at first), the batch and the keys, and decides which row of a key stays.
+
         In a partitioned table a key must never change its partition; only the
         partitions that ``batch`` has rows for are read and written.
         """
         stored = self.current(before=batch_id, schema=batch.schema)
         if stored is None or not self.partition_by:
-            return self.write(upsert(stored, batch, keys), batch_id, keys)
+            return self.write(merge(stored, batch, keys), batch_id, keys)
         ensure_checkpoint_dir(self.spark)
         batch = batch.checkpoint()  # read twice: for its partitions and for its rows
         part = F.col(self.partition_by[0])
@@ -111,7 +115,7 @@ class VersionedTable:
         touched = part.isin([v for v in values if v is not None])
         if None in values:
             touched = touched | part.isNull()
-        self.write(upsert(stored.where(touched), batch, keys), batch_id + UPDATE, keys)
+        self.write(merge(stored.where(touched), batch, keys), batch_id + UPDATE, keys)
         return self.current(schema=batch.schema)
 
 

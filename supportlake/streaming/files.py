@@ -1,15 +1,14 @@
 """Structured Streaming over landed extract folders.
 
 Landed loads (``<root>/<entity>_<stamp>/``) are read as a file stream with a
-declared text schema. Processed files can be archived by the source itself
-(``cleanSource=archive``) so a later run never lists them again, and the
-stream checkpoint records which files each micro-batch took, so a restart
+declared text schema. The stream checkpoint records which files each micro-batch took, so a restart
 neither skips nor repeats a load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ def landed_stream(
     root: str,
     entity: str,
     columns: Sequence[str],
-    archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of every landed row of ``entity`` with ``file`` and ``inserted_time``."""
@@ -32,8 +30,6 @@ def landed_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     df = reader.json(f"{root.rstrip('/')}/{entity}_*")
     return with_lineage(df, entity).select(*columns, "file", "inserted_time")
 
@@ -57,7 +53,9 @@ class MergeBatches:
     """``foreachBatch`` handler: transform a micro-batch and merge it into a versioned store.
 
     Version ``n`` is always built from the newest version older than ``n``, so
-    re-running a batch after a failure rewrites the same result.
+    re-running a batch after a failure rewrites the same result. Of a
+    partitioned store, a batch reads and writes only the partitions that it
+    has rows for.
     """
 
     def __init__(
@@ -75,8 +73,7 @@ class MergeBatches:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
         rows = self.transform(batch_df)
-        merged = merge_by_load(self.store.current(before=version, schema=rows.schema), rows, self.keys, self.stamp)
-        self.store.write(merged, version)
+        self.store.upsert(rows, self.keys, version, partial(merge_by_load, stamp=self.stamp))
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

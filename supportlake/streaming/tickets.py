@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlake.functions import normalize_id, parse_instant, parse_load_stamp
+from supportlake.operators.latest import latest_per_key
 from supportlake.plans import loads
+from supportlake.plans.ticket_view import history_key
+from supportlake.sources import files
 from supportlake.sources.landing import LandingZone
 from supportlake.sources.raw import RAW_COLUMNS
 from supportlake.sources.store import VersionedTable
@@ -29,22 +32,22 @@ def current_contact_batch(batch: DataFrame) -> DataFrame:
 def history_batch(batch: DataFrame) -> DataFrame:
     """History keys written by the loads of one micro-batch, with the writing load's stamp."""
     per_load = loads.rows_per_load(batch).withColumn("_day", F.to_date("_updated"))
-    from supportlake.operators.latest import latest_per_key
-
     keys = latest_per_key(per_load, ["_id", "_day"], [F.col("_loaded").desc_nulls_last()])
-    from supportlake.plans.ticket_view import history_key
-
     return keys.select(
         history_key(F.col("_id"), F.col("_day")).alias("id"),
         F.col("_id").alias("ticket_id"),
         F.col("_updated").alias("last_update"),
         F.col("status"),
         F.col("_loaded").alias("record_inserted_time"),
+        F.col("_day").alias("last_update_day"),
     )
 
 
 class LandedStreamJob:
-    """Lands loads into a run folder and keeps a store current from them as a stream."""
+    """Lands loads into a run folder and keeps a store current from them as a stream.
+
+    Loads that a finished run has taken in move to the archive, so no later run lists them again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, entity: str, columns):
         self.spark = spark
@@ -59,10 +62,11 @@ class LandedStreamJob:
         return self.zone.land(raw, self.entity)
 
     def run(self, handler, max_files_per_trigger: int | None = None) -> None:
-        stream = landed_stream(
-            self.spark, self.zone.root, self.entity, self.columns, self.archive, max_files_per_trigger
-        )
+        waiting = [name for name in files.list_dirs(self.spark, self.zone.root) if name.startswith(f"{self.entity}_")]
+        stream = landed_stream(self.spark, self.zone.root, self.entity, self.columns, max_files_per_trigger)
         run_available(stream, handler, self.checkpoint)
+        for name in waiting:
+            files.rename(self.spark, f"{self.zone.root}/{name}", f"{self.archive}/{name}")
 
 
 def ingest_ticket_loads(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -87,7 +91,7 @@ def stream_history(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Stream landed ticket loads into the day-grain history store; returns the final history."""
     job = LandedStreamJob(spark, root, "fd_tickets", TICKET_COLUMNS)
     job.land(raw)
-    store = VersionedTable(spark, f"{root}/history")
+    store = VersionedTable(spark, f"{root}/history", ["last_update_day"])
     job.run(MergeBatches(store, history_batch, ["id"]))
     return store.current().select("id", "ticket_id", "last_update", "status")
 

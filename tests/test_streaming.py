@@ -33,14 +33,14 @@ def test_restart_gives_the_replayed_table(spark, data_root, scratch):
     job.run(handler, max_files_per_trigger=7)
     expect = loads.upsert_rows(loads.collapse_loads(raw))
     assert _rows(store.current()) == _rows(expect)
-    archived = [f for _, _, fs in os.walk(f"{scratch}/archive") for f in fs if f.endswith(".json")]
-    assert archived, "processed files are archived"
+    assert sorted(os.listdir(f"{scratch}/archive")) == [f"fd_tickets_{stamp}" for stamp in stamps]
+    assert not os.listdir(f"{scratch}/landing"), "every processed load leaves the landing folder"
 
 
 def test_history_stream_equals_replay(spark, data_root, scratch):
     raw = read_raw(spark, f"{data_root}/sf0.001", "fd_tickets_raw")
     job = LandedStreamJob(spark, scratch, "fd_tickets", TICKET_COLUMNS)
-    store = VersionedTable(spark, f"{scratch}/history")
+    store = VersionedTable(spark, f"{scratch}/history", ["last_update_day"])
     job.land(raw)
     job.run(MergeBatches(store, history_batch, ["id"]), max_files_per_trigger=40)
     got = store.current().select("id", "ticket_id", "last_update", "status")
