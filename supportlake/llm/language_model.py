@@ -13,6 +13,7 @@ often it occurs, by the law that ties the corpus' vocabulary to its length.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+class _Digests(dict):
+    """The hash of each word that was asked for."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        digest = self[word] = xxhash.xxh64_digest(word)
+        return digest
+
+
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case words of all texts, each closed by ``END``, and the tokens of each text."""
     words, sizes = [], []
@@ -49,7 +58,7 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words += split
         words.append(END)
         sizes.append(len(split) + 1)
-    known = {word: xxhash.xxh64_digest(word) for word in set(words)}
+    known = _Digests()
     return np.frombuffer(b"".join(map(known.__getitem__, words)), ">u8").astype(np.uint64), np.array(sizes)
 
 
@@ -76,11 +85,13 @@ def prior(order: int, occurrences: np.ndarray, heaps: float) -> np.ndarray:
     return PRIOR.get(order, LONGER) * occurrences.astype(float) ** heaps
 
 
-def _distinct(hashes: np.ndarray, sizes: np.ndarray, order: int, shards: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _distinct(hashes: np.ndarray, sizes: np.ndarray, longest: int, shards: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Of single tokens and of longer n-grams: the distinct keys, the shard of each, and where each token's keys are."""
-    words, word_at = np.unique(hashes, return_inverse=True)
+    word_at, words = pd.factorize(hashes)  # tokens repeat, so only the distinct ones are sorted
+    order = np.argsort(words)
+    words, word_at = words[order], np.argsort(order)[word_at]
     word_shards = ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    grams, gram_at = np.unique(np.stack([ngram_keys(hashes, sizes, n, shards) for n in range(2, order + 1)]), return_inverse=True)
+    grams, gram_at = np.unique(np.stack([ngram_keys(hashes, sizes, n, shards) for n in range(2, longest + 1)]), return_inverse=True)
     known = int(np.searchsorted(grams, 0))  # keys of -1 ask for nothing
     return [(words, word_shards, word_at), (grams[known:] & ((1 << KEY_BITS) - 1), grams[known:] >> KEY_BITS, gram_at - known)]
 
