@@ -30,6 +30,9 @@ HELPDESK_ENDPOINTS = (
     ("fd_ticket_fields", "/api/v2/ticket_fields?per_page=100", None),
 )
 
+# The look-back of a first load. Without any, the helpdesk leaves out tickets created over 30 days ago.
+EVERYTHING = "1970-01-01T00:00:00Z"
+
 # Members that the CRM nests in a record, by raw column; contacts carry their account's name alone.
 NESTED_FIELDS = {
     "cs_owner2__r": ("name",),
@@ -79,6 +82,11 @@ def stage_load(
     return VersionedTable(spark, f"{stage_root}/{entity}_raw").write(staged, stamp)
 
 
+def _is_empty(spark: SparkSession, root: str) -> bool:
+    stored = VersionedTable(spark, root).current()
+    return stored is None or stored.isEmpty()
+
+
 def extract_helpdesk(
     spark: SparkSession,
     base_url: str,
@@ -88,8 +96,13 @@ def extract_helpdesk(
     stage_root: str,
     updated_since: str | None = None,
     auth: dict | None = None,
+    tables: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Fetch, land and stage the six helpdesk entities; returns the staged raw tables."""
+    """Fetch, land and stage the six helpdesk entities; returns the staged raw tables.
+
+    ``tables`` is the folder of the current-state tables that the extract will update. Contacts or tickets whose
+    table there is missing or empty are fetched from the beginning, whatever ``updated_since`` says.
+    """
     paged_api.register(spark)
     out = {}
     for entity, path, since in HELPDESK_ENDPOINTS:
@@ -102,8 +115,9 @@ def extract_helpdesk(
             .options(**(auth or {}))
         )
         df = reader.load()
-        if since and updated_since:
-            df = df.where(F.col("updated_at") >= F.lit(updated_since))
+        start = EVERYTHING if since and tables and _is_empty(spark, f"{tables}/{entity}") else updated_since
+        if since and start:
+            df = df.where(F.col("updated_at") >= F.lit(start))
         out[f"{entity}_raw"] = stage_load(spark, df, entity, stamp, zone, stage_root)
     return out
 

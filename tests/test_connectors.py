@@ -5,7 +5,10 @@ import os
 
 import pytest
 
+from supportlake.plans.extract import EVERYTHING, HELPDESK_ENDPOINTS, extract_helpdesk
 from supportlake.sources import paged_api
+from supportlake.sources.landing import LandingZone
+from supportlake.sources.store import VersionedTable
 from supportlake.sources.transport import next_link, page_key
 from supportlake.sources.webhook import deliver
 
@@ -60,6 +63,21 @@ def test_lookback_filter_becomes_a_request_parameter(spark, scratch):
     assert [r.id for r in df.where(df.updated_at >= since).collect()] == ["9"]
 
 
+def test_only_filled_tables_are_extracted_by_look_back(spark, scratch):
+    since = "2024-03-01T00:00:00Z"
+    VersionedTable(spark, f"{scratch}/tables/fd_tickets").write(spark.range(1), "1")
+    VersionedTable(spark, f"{scratch}/tables/fd_contacts").write(spark.range(0), "1")
+    starts = {"fd_tickets": since, "fd_contacts": EVERYTHING}
+    for entity, path, parameter in HELPDESK_ENDPOINTS:
+        u = "https://helpdesk.example" + path
+        if parameter:
+            u += f"&{parameter}={starts[entity].replace(':', '%3A')}"
+        _store(f"{scratch}/api", [(u, 200, None, json.dumps([{"id": 1, "updated_at": "2024-03-02T00:00:00Z"}]))])
+    staged = extract_helpdesk(spark, "https://helpdesk.example", f"pages:{scratch}/api", "20240303000000",
+                              LandingZone(spark, f"{scratch}/landing"), f"{scratch}/stage", since, tables=f"{scratch}/tables")
+    assert {name: df.count() for name, df in staged.items()} == {f"{entity}_raw": 1 for entity, _, _ in HELPDESK_ENDPOINTS}
+
+
 def test_cursor_paging_matches_keys_ignoring_case(spark, scratch):
     q = paged_api.soql_url("https://crm.example", "SELECT Id FROM Account")
     _store(scratch, [
