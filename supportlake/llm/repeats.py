@@ -5,10 +5,15 @@ of the wanted length has an anchor, the 16 bytes in it with the smallest hash, a
 Texts are cut into stretches of neighbouring windows with one anchor. Anchors that occur in a single document are
 settled by a first exchange; the stretches of all others go to the shard of their anchor. There their suffixes are
 sorted, and in that order the previous and the next suffix of a smaller document tell whether a window occurs earlier.
+
+A line that very many documents hold has other text around it in each, so its anchors have as many different stretches.
+Those are taken apart into single windows, which are dealt to several shards by their own bytes.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +26,9 @@ from supportlake.llm.rows import settled
 #: Bytes of an anchor; bits of its hash that a shard sees; bytes of text whose anchors share a shard.
 ANCHOR, KEY_BITS, SHARD_BYTES = 16, 38, 16_000_000
 
+#: Stretches of one anchor that may go to one shard.
+PER_ANCHOR = 20_000
+
 #: Bytes of text that are cut into stretches at once.
 AT_ONCE = 1 << 15
 
@@ -136,9 +144,8 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
         first, windows, text, key = stretches(data, np.array(row["sizes"], np.int64), window, shards)
         return data, ids[text], first, windows, key, *np.unique(key, return_inverse=True)
 
-    def by_shard(keys: np.ndarray) -> list[tuple[int, int, int]]:
-        shard = keys >> KEY_BITS
-        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(keys)]
+    def by_shard(shard: np.ndarray) -> list[tuple[int, int, int]]:
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
         return [(int(shard[a]), a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
 
     def ask(batches):
@@ -148,13 +155,15 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
                 low, high = np.full(len(keys), LAST), np.full(len(keys), np.iinfo(np.int64).min)
                 np.minimum.at(low, at, owner)
                 np.maximum.at(high, at, owner)
+                held = np.bincount(at, minlength=len(keys))
                 out = [(row["batch"], shard, pack(EliasFano.of(keys[a:b] & ((1 << KEY_BITS) - 1), 3).to_bytes()),
-                        pack_counts(low[a:b]), pack(np.packbits(low[a:b] < high[a:b]).tobytes())) for shard, a, b in by_shard(keys)]
+                        pack_counts(low[a:b]), pack(np.packbits(low[a:b] < high[a:b]).tobytes()), pack_counts(held[a:b]))
+                       for shard, a, b in by_shard(keys >> KEY_BITS)]
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["batch", "shard", "keys", "least", "several"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["batch", "shard", "keys", "least", "several", "held"])
 
     def find_shared(table: pa.Table) -> pa.Table:
-        """One bit for each anchor: whether documents of different ids hold it."""
+        """For each anchor the number of shards that its stretches go to, 0 if no documents of different ids hold it."""
         asked = [EliasFano.from_buffer(unpack(x.as_py())).values() for x in table["keys"]]
         several = [np.unpackbits(np.frombuffer(unpack(x.as_py()), np.uint8))[: len(k)] for x, k in zip(table["several"], asked)]
         least = np.concatenate([unpack_counts(x.as_py()) for x in table["least"]])
@@ -163,28 +172,41 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
         np.minimum.at(low, at, least)
         np.maximum.at(high, at, least)
         shared = (np.bincount(at, np.concatenate(several), len(keys)) > 0) | (low < high)
+        held = np.bincount(at, np.concatenate([unpack_counts(x.as_py()) for x in table["held"]]), len(keys))
+        parts = np.where(shared, np.ceil(held / PER_ANCHOR), 0).astype(np.int64)
         cuts = np.cumsum([len(k) for k in asked])[:-1]
-        found = [pack(np.packbits(x).tobytes()) for x in np.split(shared[at], cuts)]
-        return pa.table([table["batch"], table["shard"], pa.array(found)], ["batch", "shard", "shared"])
+        found = [pack_counts(x) for x in np.split(parts[at], cuts)]
+        return pa.table([table["batch"], table["shard"], pa.array(found)], ["batch", "shard", "parts"])
 
     def candidates(row: dict, answers: list[dict]) -> tuple:
-        """Of a batch's stretches with a shared anchor: the distinct ones by shard, with their smallest owner."""
+        """A batch's stretches with a shared anchor, by shard and owner, and for each the first one that equals it.
+
+        Those of an anchor with several shards come as single windows.
+        """
         data, owner, first, windows, key, keys, at = opened(row)
-        bits = {x["shard"]: x["shared"] for x in answers if x["shared"] is not None}
-        shared = [np.unpackbits(np.frombuffer(unpack(bits[shard]), np.uint8))[: b - a] for shard, a, b in by_shard(keys)]
-        chosen = np.flatnonzero(np.concatenate(shared)[at]) if shared else np.zeros(0, np.int64)
-        chosen = chosen[np.lexsort((owner[chosen], key[chosen] >> KEY_BITS))]
-        whole, distinct, same = data.tobytes(), {}, np.empty(len(chosen), np.int64)
-        for i, (start, count) in enumerate(zip(first[chosen].tolist(), windows[chosen].tolist())):
+        found = {x["shard"]: x["parts"] for x in answers if x["parts"] is not None}
+        parts = [unpack_counts(found[shard]) for shard, _, _ in by_shard(keys >> KEY_BITS)]
+        parts = np.concatenate(parts)[at] if parts else np.zeros(0, np.int64)
+        whole, shard = data.tobytes(), key >> KEY_BITS
+        kept, split = np.flatnonzero(parts == 1), np.flatnonzero(parts > 1)
+        each = np.repeat(split, windows[split])
+        single = first[each] + _offsets(windows[split])
+        turn = np.array([crc32(whole[start : start + window]) for start in single.tolist()], np.int64) % parts[each]
+        first, windows = np.append(first[kept], single), np.append(windows[kept], np.ones_like(single))
+        owner, shard = np.append(owner[kept], owner[each]), np.append(shard[kept], shards + (shard[each] + turn) % shards)
+        order = np.lexsort((owner, shard))
+        first, windows, owner, shard = first[order], windows[order], owner[order], shard[order]
+        distinct, same = {}, np.empty(len(order), np.int64)
+        for i, (start, count) in enumerate(zip(first.tolist(), windows.tolist())):
             same[i] = distinct.setdefault(whole[start : start + count + window - 1], i)
-        return data, owner, first, windows, key, chosen, same
+        return data, owner, first, windows, shard, same
 
     def send(table: pa.Table, answers: pa.Table) -> pa.Table:
         row = table.to_pylist()[0]
-        data, owner, first, windows, key, chosen, same = candidates(row, answers.to_pylist())
-        own = chosen[same == np.arange(len(chosen))]
+        data, owner, first, windows, shards_of, same = candidates(row, answers.to_pylist())
+        own = np.flatnonzero(same == np.arange(len(same)))
         out = []
-        for shard, a, b in by_shard(key[own]):
+        for shard, a, b in by_shard(shards_of[own]):
             part = own[a:b]
             size = windows[part] + window - 1
             text = data[np.repeat(first[part], size) + _offsets(size)]
@@ -207,18 +229,18 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         row, answers = table.to_pylist()[0], answers.to_pylist()
-        data, owner, first, windows, _, chosen, same = candidates(row, answers)
+        data, owner, first, windows, _, same = candidates(row, answers)
         bits = {x["shard"]: x["earlier"] for x in answers if x["earlier"] is not None}
-        own = same == np.arange(len(chosen))
-        found = np.zeros(len(chosen), np.int64)
+        own = same == np.arange(len(same))
+        found = np.zeros(len(same), np.int64)
         if bits:
             found[own] = np.concatenate([unpack_counts(bits[shard]) for shard in sorted(bits)])
         # A copy of a stretch that a smaller owner of this batch has goes whole.
-        found = np.where(owner[chosen] > owner[chosen][same], -1, found[same])
-        place, counts = _offsets(windows[chosen]), windows[chosen]
-        hit = np.repeat(found, counts) >> place & 1 > 0
+        found = np.where(owner > owner[same], -1, found[same])
+        place = _offsets(windows)
+        hit = np.repeat(found, windows) >> place & 1 > 0
         starts = np.zeros(len(data) + window, np.int64)
-        starts[window + (np.repeat(first[chosen], counts) + place)[hit]] = 1
+        starts[window + (np.repeat(first, windows) + place)[hit]] = 1
         so_far = np.cumsum(starts)
         gone = so_far[window:] > so_far[:-window]
         out, at = [], 0
@@ -233,8 +255,8 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
         return pa.table([table["ids"].combine_chunks().flatten(), pa.array(n_bytes, pa.int64()), spans, pa.array(kept)],
                         ["id", "n_bytes", "spans", "kept"])
 
-    asked = texts.mapInArrow(ask, "batch long, shard long, keys binary, least binary, several binary")
-    shared = settled(asked.groupBy("shard").applyInArrow(find_shared, "batch long, shard long, shared binary"))
+    asked = texts.mapInArrow(ask, "batch long, shard long, keys binary, least binary, several binary, held binary")
+    shared = settled(asked.groupBy("shard").applyInArrow(find_shared, "batch long, shard long, parts binary"))
     sent = texts.groupBy("batch").cogroup(shared.groupBy("batch")).applyInArrow(
         send, "batch long, shard long, body binary, windows binary, owners binary")
     earlier = sent.groupBy("shard").applyInArrow(judge, "batch long, shard long, earlier binary")

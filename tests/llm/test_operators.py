@@ -170,7 +170,7 @@ def test_nearest_vectors(spark):
     assert [v for _, v in sorted(got[0])] == [400, 401, 402, 403, 404]
 
 
-def test_repeats_leave_first_occurrences(docs, texts):
+def first_occurrences(texts) -> dict[int, bytes]:
     seen, want = set(), {}
     for i, t in enumerate(texts):
         data = (t or "").encode()
@@ -178,11 +178,31 @@ def test_repeats_leave_first_occurrences(docs, texts):
         gone = {p for s in starts if data[s : s + 50] in seen for p in range(s, s + 50)}
         seen.update(data[s : s + 50] for s in starts)
         want[i] = bytes(b for p, b in enumerate(data) if p not in gone)
+    return want
+
+
+def test_repeats_leave_first_occurrences(docs, texts):
     rows = repeats.without_repeats(docs).collect()
-    assert {r.doc_id: bytes(r.kept) for r in rows} == want
+    assert {r.doc_id: bytes(r.kept) for r in rows} == first_occurrences(texts)
     assert all(r.n_bytes - sum(s.length for s in r.spans) == len(r.kept) for r in rows)
 
 
+def test_a_line_in_every_document_is_no_single_task(spark, monkeypatch):
+    draw = random.Random(8)
+    line = "This made-up line of 53 bytes stands in each document"
+    texts = ["".join(draw.choices("abcdefgh ", k=60)) + line + "".join(draw.choices("abcdefgh ", k=60)) for _ in range(400)]
+
+    def bounded(data, starts, owners, window, search=repeats.occurs_earlier):
+        assert len(starts) < 4000, f"one task got {len(starts)} windows"
+        return search(data, starts, owners, window)
+
+    monkeypatch.setattr(repeats, "occurs_earlier", bounded)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeats, "PER_ANCHOR", 50, raising=False)
+    rows = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == first_occurrences(texts)
+
+
 def test_elias_fano_round_trip_and_trie():
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 38, 5000))
     coded = EliasFano.from_buffer(EliasFano.of(keys, 3).to_bytes())
