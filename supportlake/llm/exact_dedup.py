@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlake.llm.rows import settled, without
+from supportlake.llm.rows import keyed, settled, without
 
 #: The characters that do not count when texts are compared.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -61,4 +61,5 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, chosen as in ``mark_copies``."""
-    return without(docs, mark_copies(docs, id_col, text_col), id_col)
+    docs = keyed(docs, id_col, text_col)
+    return without(docs, mark_copies(docs, "_key", text_col))

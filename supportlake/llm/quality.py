@@ -22,8 +22,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlake.llm.rows import without
-
 #: Hashed features; rated texts that a model is fitted to; distinct features that a task remembers.
 WIDTH, SAMPLE, REMEMBERED = 1 << 20, 10_000, 500_000
 
@@ -136,7 +134,16 @@ def graded(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_co
     return rows.mapInPandas(run, schema).select(F.col("id").alias(id_col), "score", expected.alias("expected_grade"), *names)
 
 
-def of_quality(docs: DataFrame, model: OrdinalModel, grade: int, chance: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def of_quality(docs: DataFrame, model: OrdinalModel, grade: int, chance: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` less the rows whose probability of ``grade`` or better is under ``chance``."""
-    marks = graded(docs, model, id_col, text_col).select(id_col, (F.col(f"p_{grade}") >= chance).alias("kept"))
-    return without(docs, marks, id_col)
+
+    @F.pandas_udf("boolean")
+    def good(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, int] = {}
+        for texts in batches:
+            scores = np.array([model.score(features(text, known)) for text in texts], float)
+            if len(known) > REMEMBERED:
+                known.clear()
+            yield pd.Series(model.tails(scores)[:, grade - 1] >= chance)
+
+    return docs.where(good(F.col(text_col)))

@@ -1,4 +1,4 @@
-"""Shared row handling: intermediate tables that survive lost executors, gapless ranks, dropping rows by id."""
+"""Shared row handling: intermediate tables that survive lost executors, gapless ranks, dropping copies."""
 
 from __future__ import annotations
 
@@ -42,13 +42,16 @@ def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str,
     )
 
 
-def without(docs: DataFrame, marks: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` less the ids that ``marks`` (id, ``kept``) never keeps; of the rows that share a kept id, one stays.
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_key``, the id and a digest of the text. Rows of one key are copies, whatever their ids are worth."""
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    return docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), digest.alias("digest")))
 
-    Rows without an id cannot be matched and all stay.
-    """
-    ids = marks.groupBy(F.col(id_col).alias("_id")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-    ids = settled(ids.where("_id is not null and (_rows > 1 or not _kept)"))
-    rest = docs.join(ids, docs[id_col] == ids["_id"], "left_anti")
-    repeated = docs.join(ids.where("_kept"), docs[id_col] == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    return rest.unionByName(repeated)
+
+def without(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``docs`` (see ``keyed``) less the keys that ``marks`` (``_key``, ``kept``) never keeps; of rows with one kept key, one stays."""
+    keys = marks.groupBy(F.col("_key").alias("_k")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    keys = settled(keys.where("_rows > 1 or not _kept"))
+    rest = docs.join(keys, docs["_key"] == keys["_k"], "left_anti")
+    repeated = docs.join(keys.where("_kept"), docs["_key"] == F.col("_k"), "left_semi").dropDuplicates(["_key"])
+    return rest.unionByName(repeated).drop("_key")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supportlake.llm.rows import settled, without
+from supportlake.llm.rows import keyed, settled, without
 from supportlake.operators.components import linked_components
 
 #: Words hashed at once, so that a very long text takes no more memory than a short one.
@@ -173,6 +173,13 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the row of the smallest id of each near-duplicate group."""
-    groups = near_groups(docs, shingle, radius, id_col, text_col)
-    return without(docs, groups.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))), id_col)
+    """``docs`` with one row of each near-duplicate group: that of the smallest id, or one without an id if none has any."""
+    docs = keyed(docs, id_col, text_col)
+    rows = settled(fingerprints(docs, shingle, "_key", text_col))
+    first = F.min(F.struct(F.col("id.id").isNull().alias("no_id"), "id")).alias("first")
+    prints = settled(rows.groupBy("fp").agg(first))
+    groups = linked_components(near_links(prints.select(F.col("fp").alias("id"), "fp"), radius))
+    stay = prints.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
+    stay = settled(stay.select(F.col("first.id").alias("_stays")))
+    marks = rows.join(stay, F.col("id") == F.col("_stays"), "left")
+    return without(docs, marks.select(F.col("id").alias("_key"), F.col("_stays").isNotNull().alias("kept")))

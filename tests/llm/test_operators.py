@@ -55,6 +55,23 @@ def test_repeated_rows_keep_one(spark):
     assert exact_dedup.drop_copies(twice).collect() == [(1, "a b")]
 
 
+def test_rows_with_missing_or_shared_ids_are_judged_by_their_texts(spark):
+    # Made-up texts; "zonk" marks the ones to leave out.
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ale", "ore", "uni")]
+    one, two, three = (" ".join(random.Random(i).choices(words, k=200)) for i in range(3))
+    rows = [(None, one), (None, one), (None, one + " "), (7, two), (7, three), (7, three), (8, two), (None, two + " zonk"), (7, "zonk")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    known: dict[str, int] = {}
+    quality.features("zonk", known)
+    model = quality.OrdinalModel({known["zonk"]: -9.0}, np.array([-5.0]))
+    good = quality.of_quality(docs, model, 1)
+    assert Counter(map(tuple, good.collect())) == Counter(rows[:7])
+    assert Counter(map(tuple, exact_dedup.drop_copies(good).collect())) == Counter([(None, one + " "), (7, two), (7, three)])
+    capitals = good.unionByName(good.select(F.lit(None).cast("long").alias("doc_id"), F.upper("text").alias("text")))
+    near = simhash.drop_near_copies(capitals).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().strip()) for r in near) == sorted([(0, one), (7, two), (7, three)])
+
+
 def test_shards_hold_whole_groups_and_even_bytes(docs, texts):
     rows = sharding.balanced_shards(docs, 4).collect()
     held, slots, home = Counter(), defaultdict(list), defaultdict(set)
