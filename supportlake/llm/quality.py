@@ -33,8 +33,8 @@ def features(text: str | None, known: dict[str, int]) -> list[int]:
     text = text or ""
     tokens = TOKEN.findall(text.lower())
     distinct = set(tokens)
-    capitals = sum(map(str.isupper, text[::7]))
-    distinct.add(f" capitals {10 * 7 * capitals // max(len(text), 1)}")
+    capitals = sum(map(str.isupper, text))
+    distinct.add(f" capitals {10 * capitals // max(len(text), 1)}")
     distinct.add(f" varied {10 * len(distinct) // (len(tokens) + 1) if len(tokens) > 20 else 'short'}")
     for token in distinct.difference(known):
         known[token] = xxhash.xxh32_intdigest(token.encode("utf-8", "surrogatepass")) % WIDTH

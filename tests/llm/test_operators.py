@@ -241,6 +241,12 @@ def test_language_model_prefers_what_it_learned(docs, texts):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_capitals_are_counted_over_the_whole_text():
+    for text, tenths in (("Abcdefghijkl", 0), ("aBCDEFGhIJKL", 8), ("", 0)):
+        quality.features(text, known := {})
+        assert f" capitals {tenths}" in known
+
+
 def test_quality_grades_on_held_out_texts(spark):
     draw = random.Random(4)
     plain = [f"word{i}" for i in "abcdefghijklmnopqrst"]
