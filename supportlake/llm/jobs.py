@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import exact_dedup, language_model, mixing, neighbours, packing, quality, repeats, sharding, simhash, token_counts
+from supportlake.llm import (clustering, divergence, exact_dedup, language_model, mixing, neighbours, packing, quality, repeats,
+                             sharding, simhash, token_counts)
 
 #: Grades of a document, worst first; documents of the best are kept.
 TOXIC, POOR, GOOD = 0, 1, 2
@@ -98,3 +99,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return divergence.audit(documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector among 40 after five rounds."""
+    return clustering.clusters(spark.read.parquet(f"{data_dir}/embeddings.parquet"), k=40, rounds=5, size=64)
