@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlake.llm import (clustering, divergence, exact_dedup, language_model, mixing, neighbours, packing, quality, repeats,
-                             sharding, simhash, token_counts)
+from supportlake.llm import (clustering, divergence, exact_dedup, jaccard, language_model, mixing, neighbours, packing, quality,
+                             repeats, sharding, simhash, token_counts)
 
 #: Grades of a document, worst first; documents of the best are kept.
 TOXIC, POOR, GOOD = 0, 1, 2
@@ -109,3 +109,8 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every vector among 40 after five rounds."""
     return clustering.clusters(spark.read.parquet(f"{data_dir}/embeddings.parquet"), k=40, rounds=5, size=64)
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their five-word shingles."""
+    return jaccard.jaccard_groups(documents(spark, data_dir), width=5, percent=80)
