@@ -35,11 +35,19 @@ SHORT = 200
 MEMBERS, COMMON = 256, 100
 
 
+class _Words(dict):
+    """The hash of each word that was asked for."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        digest = self[word] = xxhash.xxh64_digest(word)
+        return digest
+
+
 class Shingler:
     """Sets of hashed shingles of ``width`` words; keeps the hashes of words it met."""
 
     def __init__(self, width: int) -> None:
-        self.width, self.known = width, {}
+        self.width, self.known = width, _Words()
 
     def __call__(self, text: bytes) -> np.ndarray:
         """The distinct shingles of a text, sorted. Fewer words than ``width`` make one shingle."""
@@ -48,8 +56,6 @@ class Shingler:
             return np.zeros(0, np.uint64)
         if len(self.known) > 500_000:
             self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = xxhash.xxh64_digest(word)
         hashes = np.frombuffer(b"".join(map(self.known.__getitem__, words)), ">u8").astype(np.uint64)
         width = min(self.width, len(words))
         mixed = np.full(len(words) - width + 1, width, np.uint64)
