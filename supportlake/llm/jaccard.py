@@ -5,8 +5,7 @@ have no partner, and that is settled first: every shingle is sent out once, and
 
 Of the rest, similar sets are gathered into groups of bounded size. The matrix holds each group's union of shingles. How
 many shingles of a set occur in a group's union bounds its overlap with every member, so only groups where enough do are
-opened, and their members compared exactly. Shingles that very many groups hold tell little: they count as found
-everywhere, unless a set has hardly any others.
+opened, and their members compared exactly. The bound is first taken over the rarest shingles, then over all.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -18,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.llm.batches import pack, unpack
@@ -31,8 +30,8 @@ PROBED = 0.4
 #: Sets of up to so many shingles enter the matrix with all of them, longer ones with half of all hashes.
 SHORT = 200
 
-#: Sets of a group, and groups from which on a shingle counts as found everywhere.
-MEMBERS, COMMON = 256, 100
+#: Sets of a group.
+MEMBERS = 256
 
 
 class _Words(dict):
@@ -175,29 +174,30 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                                                  ["shingle", "set", "asks"])
 
     held = settled(sets.select("set", "size", "body").mapInArrow(entries, "shingle long, set long, asks boolean"))
-    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    rows = settled(held.join(shared, "shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle")
+    rows = held.join(shared, "shingle")
 
-    # Similar sets mostly agree in the smallest hash, best of a shingle that few sets hold.
-    homes = rows.groupBy("set").agg(F.min(F.struct((F.col("sets") > COMMON).alias("common"), "shingle")).alias("home"))
-    homes = homes.select("set", F.col("home.shingle").alias("home"))
-    crowds = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("parts"))
-    homes = homes.join(crowds, "home").select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), "parts")).alias("group"))
-    homes = settled(homes)
+    # Similar sets mostly agree in the smallest hash among the shingles that others hold too.
+    homes = rows.groupBy("set").agg(F.min("shingle").alias("home"))
+    crowds = homes.groupBy("home").agg(F.count(F.lit(1)).alias("crowd"))
+    homes = settled(homes.join(crowds, "home").select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), F.ceil(F.col("crowd") / MEMBERS))).alias("group")))
+    several = homes.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("group")
 
+    # Shingles of one group find no other one. A set may lack so many in a partner as it has to spare, so of its others
+    # it looks for those in the fewest groups, twice as many as it may still lack, and opens the groups that hold enough.
     matrix = rows.join(homes, "set").select("shingle", "group").distinct()
-    wide = matrix.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups"))
-    asking = settled(rows.where("asks").join(wide, "shingle").select("shingle", "set", (F.col("groups") > COMMON).alias("common")))
-    wanted = held.where("asks").groupBy("set").agg(F.count(F.lit(1)).alias("asked"))
-    plain = asking.groupBy("set").agg(F.count_if("common").alias("common_ones"))
-    wanted = wanted.join(plain, "set").join(sets.select("set", "size"), "set").join(homes.withColumnRenamed("group", "own"), "set")
-    # A set with hardly any other shingles looks for its common ones too.
-    needed = F.col("asked") - spare
-    wanted = settled(wanted.select("set", "own", (needed <= F.col("common_ones")).alias("all"),
-                                   F.when(needed <= F.col("common_ones"), needed).otherwise(needed - F.col("common_ones")).alias("needed")))
-    looked = asking.join(wanted, "set").where("all or not common").select("shingle", "set", "own", "needed")
-    opened = looked.join(matrix, "shingle").where("own <= group").groupBy("set", "group").agg(F.count(F.lit(1)).alias("found"), F.first("needed").alias("needed"))
-    opened = settled(opened.where("found >= needed").select("set", "group"))
+    wide = matrix.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    asking = rows.where("asks").join(wide, "shingle").select("shingle", "set", "groups")
+    asking = asking.withColumn("turn", F.row_number().over(Window.partitionBy("set").orderBy("groups", "shingle")))
+    asking = settled(asking)
+    asked = held.where("asks").groupBy("set").agg(F.count(F.lit(1)).alias("asked"))
+    lacks = asking.groupBy("set").agg(F.count(F.lit(1)).alias("found")).join(asked, "set").join(sets.select("set", "size"), "set")
+    lacks = lacks.select("set", "found", (spare - F.col("asked") + F.col("found")).alias("lacks")).where("lacks >= 0").join(homes.withColumnRenamed("group", "own"), "set")
+    looked = asking.join(lacks, "set").where("turn <= 2 * (lacks + 1)")
+    looked = looked.select("shingle", "set", "own", (F.least("found", 2 * (F.col("lacks") + 1)) - F.col("lacks")).alias("needed"))
+    opened = looked.join(matrix.join(wide.select("shingle"), "shingle", "left_semi"), "shingle").where("own < group")
+    opened = opened.groupBy("set", "group").agg(F.count(F.lit(1)).alias("hits"), F.first("needed").alias("needed")).where("hits >= needed")
+    opened = settled(opened.select("set", "group").unionByName(homes.join(several, "group").select("set", "group")))
 
     # A group that very many sets ask is opened in several tasks.
     turns = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / (4 * MEMBERS)).alias("turns"))

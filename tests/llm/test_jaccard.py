@@ -49,8 +49,7 @@ def test_matches_all_pairs(spark, rows, monkeypatch):
     frame = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, `set` int, `group` int").repartition(3)
     want = expected(rows)
     assert sorted(map(tuple, jaccard.jaccard_groups(frame).collect())) == want
-    for name, small in (("MEMBERS", 5), ("COMMON", 2)):
-        monkeypatch.setattr(jaccard, name, small)
+    monkeypatch.setattr(jaccard, "MEMBERS", 5)
     assert sorted(map(tuple, jaccard.jaccard_groups(frame).collect())) == want
 
 
