@@ -69,8 +69,10 @@ def compact_json(c: Column | str) -> Column:
 
 
 def first_element_or_self(value_text: Column) -> Column:
-    """Element 0 of a JSON array text, or the value itself if it is not an array."""
-    return F.coalesce(F.get_json_object(value_text, "$[0]"), value_text)
+    """Element 0 of a JSON array text, NULL if there is none; a value that is not an array stays itself."""
+    elements = F.from_json(value_text, "array<string>")
+    is_array = F.ltrim(value_text).startswith("[") & elements.isNotNull()
+    return F.when(is_array, F.get(elements, F.lit(0))).otherwise(value_text)
 
 
 def choices_map(c: Column | str) -> Column:

@@ -22,6 +22,14 @@ def _hex_escapes(c: Column) -> Column:
     return F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
 
 
+def _wide_escapes(c: Column) -> Column:
+    """Python's eight-digit escapes, which JSON lacks, as the characters that they stand for."""
+    odd = r"(?<!\\)((?:\\\\)*+)\\U"
+    codes = F.array_distinct(F.regexp_extract_all(c, F.lit(odd + "([0-9a-fA-F]{8})"), 2))
+    return F.aggregate(codes, c, lambda text, code: F.regexp_replace(
+        text, F.concat(F.lit(odd), code), F.concat(F.lit("$1"), F.decode(F.unhex(code), "UTF-32"))))
+
+
 def _convert(token: Column) -> Column:
     first = F.substring(token, 1, 1)
     body = F.substring(token, 2, F.length(token) - 2)
@@ -41,4 +49,4 @@ def repair_staged_json(c: Column | str) -> Column:
     """Python-literal text of a dict or list as JSON text; NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
     tokens = F.regexp_extract_all(c, F.lit(_TOKEN), 1)
-    return F.when(c.isNotNull(), F.array_join(F.transform(tokens, _convert), ""))
+    return F.when(c.isNotNull(), _wide_escapes(F.array_join(F.transform(tokens, _convert), "")))

@@ -58,3 +58,12 @@ def name_contains_label(name: Column, domain: Column) -> Column:
     """True if the lower-case name contains the domain's text before the first ``.``."""
     label = F.substring_index(domain, ".", 1)
     return F.coalesce(F.lower(name).contains(label), F.lit(False))
+
+
+#: :func:`name_key` as Spark SQL text, with a place for the name.
+NAME_KEY_SQL = rf"lower(translate(regexp_replace({{}}, r'\p{{{{Mn}}}}+', ''), '{_ACCENTED}', '{_BASE}'))"
+
+
+def plain_name(c: Column | str) -> Column:
+    """:func:`name_key` without outer spaces, and with one space for each run of white space."""
+    return F.trim(F.regexp_replace(name_key(c), r"[\s\p{Z}]+", " "))

@@ -25,14 +25,18 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialise the input once: range partitioning samples it before shuffling it.
     rows = df.checkpoint(eager=True)
-    # Sorted within each range partition, a row's local position is its index
-    # there: monotonically_increasing_id() minus the partition's base (pid << 33).
-    # The checkpoint stores it, so a recomputed task cannot renumber rows.
+    return positions_in_order(rows.repartitionByRange(n, *order).sortWithinPartitions(*order))
+
+
+def positions_in_order(df: DataFrame) -> DataFrame:
+    """Adds ``_pos``: the 0-based position of each row of a sorted frame, in the order that it already has."""
+    ensure_checkpoint_dir(df.sparkSession)
+    # A row's local position is its index in its partition: monotonically_increasing_id()
+    # minus the partition's base (pid << 33). The checkpoint stores it, so a recomputed
+    # task cannot renumber rows.
     pid = F.spark_partition_id()
     ranged = (
-        rows.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", pid)
+        df.withColumn("_pid", pid)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
         .checkpoint(eager=True)
     )
@@ -52,7 +56,11 @@ def contiguous_chunks(df: DataFrame, n: int, order: Sequence[Column], partitions
     With ``r`` rows the first ``r mod n`` chunks hold ``r div n + 1`` rows and
     the rest ``r div n``, as ``ntile(n)`` does; empty chunks do not appear.
     """
-    pos = global_positions(df, order, partitions)
+    return chunks_in_order(global_positions(df, order, partitions), n)
+
+
+def chunks_in_order(pos: DataFrame, n: int) -> DataFrame:
+    """Adds ``payload_no`` to rows that know their ``_pos``; see :func:`contiguous_chunks`."""
     total = pos.agg(F.count(F.lit(1))).scalar()
     q = F.floor(total / F.lit(n))
     rem = total - q * F.lit(n)

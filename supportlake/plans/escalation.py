@@ -10,6 +10,8 @@ share of them to measure accuracy, and scores every open ticket.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -46,11 +48,12 @@ def features(tickets: DataFrame, companies: DataFrame, as_of: str = DEFAULT_AS_O
     )
 
 
-def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
+def risk_pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
+    """A logistic regression of ``label`` on one-hot coded and plain columns."""
+    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical],
                         handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+    vec = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + list(numeric), outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.1, standardization=True)
     return Pipeline(stages=[*idx, ohe, vec, lr])
 
@@ -65,7 +68,7 @@ def train(feats: DataFrame):
     """Fit the pipeline on finished tickets; returns ``(model, held-out AUC or None)``."""
     done = feats.where(F.col("finished"))
     fit_on, test = held_out(done)
-    model = _pipeline().fit(fit_on)
+    model = risk_pipeline(CATEGORICAL, NUMERIC).fit(fit_on)
     auc = None
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))

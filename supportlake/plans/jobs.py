@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from supportlake.operators.chunking import contiguous_chunks, table_json_payloads
 from supportlake.operators.upsert import migrate_schema
-from supportlake.plans import history_ranges, identity, loads, quality, reports
+from supportlake.functions import as_of_instant, parse_load_stamp
+from supportlake.plans import crm_objects, history_ranges, identity, loads, matching, quality, reports, revenue, sync_changes
 from supportlake.plans import domains as _domains
+from supportlake.plans.feeds import DEFAULT_FEEDS, Feed, feed_payloads
 from supportlake.plans.sync import SYNC_COLUMNS
 from supportlake.sources.landing import LandingZone, incremental_window, retained
-from supportlake.sources.raw import RAW_COLUMNS, RAW_TABLES, read_all_raw
+from supportlake.sources.raw import CRM_TABLES, RAW_COLUMNS, RAW_TABLES, read_all_raw
 from supportlake.plans import helpdesk, ticket_view
 from supportlake.plans.model_set import ModelSet
 from supportlake.session import workspace
@@ -496,3 +498,80 @@ def ticket_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spine = bounds.select(F.explode(F.sequence("s", "e")).alias("calendar_date"))
     return calendar(spine)
+
+
+# ---- backfills, feeds and comparisons --------------------------------------------------
+
+
+def backfill_all_loads(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Apply every extract load that is not applied yet to the ten stored tables; returns the ledger of changes."""
+    from supportlake.plans.backfill import backfill
+
+    m = ModelSet(spark, data_dir)
+    return backfill(spark, {t: m.raw(t) for t in RAW_TABLES}, tables_root or workspace(spark, "backfill"))
+
+
+def crm_extract_selection(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Select the four CRM extracts from the newest records and store each as a table."""
+    m = ModelSet(spark, data_dir)
+    extracts = crm_objects.select_extracts(*[m.raw(t) for t in CRM_TABLES])
+    root = tables_root or workspace(spark, "crm_extracts")
+    return crm_objects.selected_records({name: _rebuild(spark, name, df, root) for name, df in extracts.items()})
+
+
+def configured_sql_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = DEFAULT_FEEDS) -> DataFrame:
+    """The payloads of every feed that is configured as SQL text over the sync table and the ticket view."""
+    m = ModelSet(spark, data_dir)
+    published = {"company_sync": m.company_sync, "ticket_details": m.ticket_details}
+    root = workspace(spark, "feeds")
+    return feed_payloads(spark, feeds, {name: _rebuild(spark, name, df, root) for name, df in published.items()})
+
+
+def account_match_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Accounts with a nearly equal name or a shared domain, for companies that no account matches by name."""
+    m = ModelSet(spark, data_dir)
+    return matching.account_suggestions(m.companies, m.accounts, max_distance)
+
+
+def company_sync_changes(
+    spark: SparkSession, data_dir: str, previous_run: str = "2024-06-30T00:00:00Z", tables_root: str | None = None
+) -> DataFrame:
+    """Companies whose update document changed since the previous run; stores the new feed for the next one.
+
+    The feed that the previous run stored is what counts. Without one, it is rebuilt from the loads before ``previous_run``.
+    """
+    store = _table(spark, "fd_company_webhook", tables_root)
+    old, m = store.current(), ModelSet(spark, data_dir)
+    if old is None:
+        earlier = parse_load_stamp("inserted_time") < as_of_instant(previous_run)
+        old = ModelSet(spark, data_dir, raw_tables={t: m.raw(t).where(earlier) for t in RAW_TABLES}).company_sync
+    return sync_changes.feed_changes(old, store.write(m.company_sync, batch_id_now()))
+
+
+def sync_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field in which a helpdesk company differs from the CRM facts sent to it."""
+    m = ModelSet(spark, data_dir)
+    return sync_changes.sync_drift(m.company_sync, m.companies)
+
+
+def arr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring revenue won, expanded, reduced and lost between consecutive CRM snapshots."""
+    m = ModelSet(spark, data_dir)
+    return revenue.arr_movements(m.raw("sf_managed_customers_raw"), m.raw("sf_unmanaged_customers_raw"))
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past CRM snapshots and score every current customer for churn risk."""
+    from supportlake.plans.churn import score_customers
+
+    m = ModelSet(spark, data_dir)
+    return score_customers(m.raw("sf_managed_customers_raw"), m.raw("sf_unmanaged_customers_raw"), m.raw("fd_tickets_raw"), m.companies)
+
+
+def withdraw_ticket_load(spark: SparkSession, data_dir: str, bad_load: str = "20240430140200") -> DataFrame:
+    """Store current tickets and their history from all loads, then take one faulty load back out of both."""
+    raw, root = ModelSet(spark, data_dir).raw("fd_tickets_raw"), workspace(spark, "withdraw")
+    replay_ticket_upserts(spark, data_dir, root)
+    ticket_history_days(spark, data_dir, root)
+    history = _table(spark, "fd_tickets_history_days", root, ["last_update_day"])
+    return loads.withdraw_load(raw, bad_load, _table(spark, "fd_tickets_replay", root), history)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supportlake.functions import normalize_id, null_sentinels, parse_instant, parse_load_stamp
 from supportlake.operators.latest import latest_per_key, raw_tiebreak
 from supportlake.plans.ticket_view import history_key
+from supportlake.sources.store import VersionedTable, batch_id_now
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
@@ -83,3 +84,27 @@ def history_day_rows(raw: DataFrame) -> DataFrame:
         F.col("status"),
         F.col("_day").alias("last_update_day"),
     )
+
+
+def withdraw_load(raw: DataFrame, bad_load: str, tickets: VersionedTable, history: VersionedTable) -> DataFrame:
+    """Bring stored tickets and their day-grain history to what replaying all loads but ``bad_load`` gives.
+
+    Only tickets that the load holds can change: they are replayed from the other loads, and all others stay as stored.
+    Returns one row per ticket stored before: ``change`` (removed, restored or unchanged) and the values stored now.
+    """
+    faulty = F.col("inserted_time").eqNullSafe(F.lit(bad_load))
+    ids = _keyed(raw.where(faulty)).select("_id").distinct()
+    touched = raw.withColumn("_id", normalize_id("id")).join(ids, "_id", "left_semi").select(*raw.columns)
+    others = touched.where(~faulty)
+    stored = tickets.current()
+    ticket_ids = ids.select(F.col("_id").alias("ticket_id"))
+    left = stored.join(ticket_ids, "ticket_id", "left_anti")
+    now = tickets.write(left.unionByName(upsert_rows(collapse_loads(others)).select(*stored.columns)), batch_id_now())
+
+    days = history.current()
+    kept = days.join(ticket_ids, "ticket_id", "left_anti")
+    history.write(kept.unionByName(history_day_rows(others).select(*days.columns)), batch_id_now(), ["id"])
+
+    from_bad = stored.select("ticket_id", (F.col("record_inserted_time") == parse_load_stamp(F.lit(bad_load))).alias("_bad"))
+    change = F.when(F.col("last_update").isNull(), "removed").when(F.col("_bad"), "restored").otherwise("unchanged")
+    return from_bad.join(now, "ticket_id", "left").select("ticket_id", change.alias("change"), "last_update", "record_inserted_time", "ticket_status")

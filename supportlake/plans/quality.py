@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlake.functions import is_iso_instant, is_json_object, normalize_id, parse_instant, parse_load_stamp
+from supportlake.functions import is_json_object, normalize_id, parse_instant, parse_load_stamp
 
 
 def sentinel_profile(raw: DataFrame, table_name: str) -> DataFrame:
@@ -109,7 +109,7 @@ def quarantine_reason(raw_tickets: DataFrame):
     cf, st = F.col("custom_fields"), F.col("stats")
     return (
         F.when(ident.isNull() | (ident == "") | ident.isin("null", "nan"), F.lit("missing_id"))
-        .when(~F.coalesce(is_iso_instant("updated_at"), F.lit(False)), F.lit("bad_updated_at"))
+        .when(parse_instant("updated_at").isNull(), F.lit("bad_updated_at"))
         .when(~_missing_text(cf) & ~F.coalesce(is_json_object(cf), F.lit(False)), F.lit("bad_custom_fields"))
         .when(~_missing_text(st) & ~F.coalesce(is_json_object(st), F.lit(False)), F.lit("bad_stats"))
     )

@@ -41,7 +41,7 @@ def _payloads(df: DataFrame, n: int) -> DataFrame:
 CONCURRENT_WRITES = 4
 
 
-def _all_at_once(spark: SparkSession, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def all_at_once(spark: SparkSession, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent store steps from a few driver threads; results by name.
 
     Each thread inherits the caller's local properties and job tags, so the
@@ -73,7 +73,7 @@ def run_transforms(
         written.append((step, name, out))
         return out
 
-    first = _all_at_once(spark, {
+    first = all_at_once(spark, {
         "fd_agents": lambda: store(1, "fd_agents", m.agents, ["agent_id"]),
         "fd_companies": lambda: store(1, "fd_companies", m.companies),
         "fd_contacts": lambda: store(1, "fd_contacts", m.contacts, ["contact_id"]),
@@ -92,7 +92,7 @@ def run_transforms(
         first["fd_tickets"], companies, first["fd_agents"], first["fd_groups"], first["fd_ticket_fields"], m.as_of
     )
     details = ticket_view.publish_view(rows.select(*ticket_view.DETAIL_COLUMNS))
-    second = _all_at_once(spark, {
+    second = all_at_once(spark, {
         "sf_accounts": lambda: store(
             2, "sf_accounts",
             crm.accounts(first["sf_managed_customers"], first["sf_unmanaged_customers"], first["sf_prospects"]),

@@ -253,7 +253,7 @@ QUARANTINE_INVALID_TICKET_ROWS_SQL = f"""
 SELECT * FROM (
     SELECT {TICKET_COLS},
       CASE WHEN id IS NULL OR id = '' OR id IN ('null', 'nan') THEN 'missing_id'
-           WHEN NOT coalesce(regexp_full_match(updated_at, '{ISO_INSTANT_RE}'), FALSE) THEN 'bad_updated_at'
+           WHEN {instant('updated_at')} IS NULL THEN 'bad_updated_at'
            WHEN NOT {_missing('custom_fields')} AND NOT coalesce({is_object('custom_fields')}, FALSE) THEN 'bad_custom_fields'
            WHEN NOT {_missing('stats')} AND NOT coalesce({is_object('stats')}, FALSE) THEN 'bad_stats'
       END AS reason

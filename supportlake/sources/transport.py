@@ -15,6 +15,7 @@ import json
 import os
 import urllib.error
 import urllib.request
+from collections.abc import Collection
 
 
 def page_key(url: str) -> str:
@@ -56,11 +57,13 @@ class PageStoreTransport:
 
     Each line is ``{"url", "status", "link", "body"}``; ``link`` becomes the
     ``Link: <...>; rel="next"`` header. POSTs are appended under
-    ``<root>/posted/`` as files named by their idempotency key.
+    ``<root>/posted/`` as files named by their idempotency key; keys in
+    ``refuse`` are answered with status 503 instead.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, refuse: Collection[str] = ()):
         self.root = root.rstrip("/")
+        self.refuse = frozenset(refuse)
 
     def get(self, url: str):
         for path in sorted(glob.glob(f"{self.root}/page_key={page_key(url)}/*.json")):
@@ -76,6 +79,8 @@ class PageStoreTransport:
 
     def post(self, url: str, body: str, headers: dict | None = None):
         key = (headers or {}).get("Idempotency-Key") or hashlib.sha256(body.encode()).hexdigest()
+        if key in self.refuse:
+            return 503, {}, ""
         os.makedirs(f"{self.root}/posted", exist_ok=True)
         with open(f"{self.root}/posted/{key}.json", "w", encoding="utf-8") as fh:
             json.dump({"url": url, "body": body}, fh)
@@ -86,7 +91,7 @@ def make_transport(spec: str, options: dict | None = None):
     """Build a transport from its option string (``http`` or ``pages:<folder>``)."""
     options = options or {}
     if spec.startswith("pages:"):
-        return PageStoreTransport(spec[len("pages:"):])
+        return PageStoreTransport(spec[len("pages:"):], options.get("refuse", ()))
     if spec == "http":
         return HttpTransport(
             options.get("user"), options.get("password"), options.get("token"), float(options.get("timeout", 60))

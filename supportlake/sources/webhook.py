@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supportlake.sources.store import VersionedTable, batch_id_now
 from supportlake.sources.transport import make_transport
 
 LOG_SCHEMA = "payload_no int, row_count int, idempotency_key string, status string, http_status int"
@@ -59,3 +60,22 @@ def deliver(
             yield pd.DataFrame(out, columns=["payload_no", "row_count", "idempotency_key", "status", "http_status"])
 
     return payloads.select("payload_no", "row_count", "body").mapInPandas(post, LOG_SCHEMA)
+
+
+def deliver_unsent(payloads: DataFrame, ledger: VersionedTable, url: str, feed: str, transport: str = "http", transport_options: dict | None = None) -> DataFrame:
+    """Post only those payloads that ``ledger`` does not list as accepted, and add the newly accepted ones to it.
+
+    Returns the ledger: the delivery log of every accepted payload with the ``run`` that delivered it, from 1. A refused
+    payload holds up no other, and is sent again by the next run. If a run stops before it has written its part of the
+    ledger, the next one repeats it under the same idempotency keys.
+    """
+    accepted = ledger.current()
+    run = 1
+    if accepted is not None:
+        run += accepted.agg(F.max("run")).first()[0] or 0
+        key = F.sha2(F.concat(F.lit(feed + "\n"), F.col("body")), 256)
+        payloads = payloads.join(accepted.select("idempotency_key"), key == F.col("idempotency_key"), "left_anti")
+        if payloads.isEmpty():
+            return accepted
+    log = deliver(payloads, url, feed, "prod", 24, 0, transport, transport_options)
+    return ledger.upsert(log.where("status = 'sent'").withColumn("run", F.lit(run)), ["idempotency_key"], batch_id_now())

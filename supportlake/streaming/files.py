@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlake.operators.latest import latest_per_key
-from supportlake.sources.landing import with_lineage
+from supportlake.sources.landing import DAMAGED, landed_records
 from supportlake.sources.store import VersionedTable
 
 
@@ -25,13 +25,11 @@ def landed_stream(
     columns: Sequence[str],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame of every landed row of ``entity`` with ``file`` and ``inserted_time``."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    reader = spark.readStream.schema(schema)
+    """A streaming DataFrame of every landed row of ``entity``; see :func:`~supportlake.sources.landing.landed_records`."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.json(f"{root.rstrip('/')}/{entity}_*")
-    return with_lineage(df, entity).select(*columns, "file", "inserted_time")
+    return landed_records(reader.text(f"{root.rstrip('/')}/{entity}_*"), entity, columns)
 
 
 def merge_by_load(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
@@ -55,7 +53,8 @@ class MergeBatches:
     Version ``n`` is always built from the newest version older than ``n``, so
     re-running a batch after a failure rewrites the same result. Of a
     partitioned store, a batch reads and writes only the partitions that it
-    has rows for.
+    has rows for. Damaged records are set aside beside the store, with their
+    text and file.
     """
 
     def __init__(
@@ -66,13 +65,17 @@ class MergeBatches:
         stamp: str = "record_inserted_time",
     ):
         self.store = store
+        self.damaged = VersionedTable(store.spark, f"{store.root}_damaged")
         self.transform = transform
         self.keys = list(keys)
         self.stamp = stamp
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        rows = self.transform(batch_df)
+        damaged = batch_df.where(F.col(DAMAGED).isNotNull()).select(F.col(DAMAGED).alias("text"), "file", "inserted_time")
+        if not damaged.isEmpty():
+            self.damaged.write(damaged, version)
+        rows = self.transform(batch_df.where(F.col(DAMAGED).isNull()).drop(DAMAGED))
         self.store.upsert(rows, self.keys, version, partial(merge_by_load, stamp=self.stamp))
 
 

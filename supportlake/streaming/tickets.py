@@ -10,7 +10,7 @@ from supportlake.operators.latest import latest_per_key
 from supportlake.plans import loads
 from supportlake.plans.ticket_view import history_key
 from supportlake.sources import files
-from supportlake.sources.landing import LandingZone
+from supportlake.sources.landing import DAMAGED, LandingZone
 from supportlake.sources.raw import RAW_COLUMNS
 from supportlake.sources.store import VersionedTable
 from supportlake.streaming.files import MergeBatches, landed_stream, run_available
@@ -150,7 +150,7 @@ def hourly_updates(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
         store.write(batch_df, f"{batch_id:012d}")
 
     stream = landed_stream(spark, job.zone.root, job.entity, job.columns)
-    counts = hourly_counts(on_time_versions(stream).withWatermark("event_time", LATE_LIMIT))
+    counts = hourly_counts(on_time_versions(stream.where(F.col(DAMAGED).isNull())).withWatermark("event_time", LATE_LIMIT))
     q = (
         counts.writeStream.outputMode("append")
         .foreachBatch(emit)
