@@ -6,7 +6,7 @@ import tempfile
 
 import numpy as np
 
-#: Bits that tell apart the contexts of a shard, and the words that follow one context.
+#: Bits of a context's place in its shard, and of a word that follows there.
 CONTEXT_BITS, WORD_BITS = 20, 18
 
 #: Counts that one byte can stand for: exact at first, then about 12 % apart. Others are rounded down.

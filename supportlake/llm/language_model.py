@@ -65,7 +65,9 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def ngram_keys(hashes: np.ndarray, sizes: np.ndarray, order: int, shards: int) -> np.ndarray:
     """Shard and key, in one integer, of the n-gram of ``order`` that ends at each token; -1 before the text began.
 
-    A context's followers are spread over an eighth of the shards, so a frequent context fills none of them.
+    A context's followers are spread over an eighth of the shards, so a frequent context fills none of them. Within a
+    shard they are spread over 64 places, and each is known by a hash of itself and its whole context: contexts that share
+    a place do not mix, and the followers of a frequent one do not crowd it.
     """
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     end = np.uint64(xxhash.xxh64_intdigest(END))
@@ -76,7 +78,9 @@ def ngram_keys(hashes: np.ndarray, sizes: np.ndarray, order: int, shards: int) -
     word = _mixed(hashes)
     spread = np.uint64(-(-shards // 8))
     shard = ((context >> np.uint64(40)) + (word >> np.uint64(20)) % spread) % np.uint64(shards)
-    key = (context & np.uint64((1 << CONTEXT_BITS) - 1)) << np.uint64(WORD_BITS) | word >> np.uint64(64 - WORD_BITS)
+    place_in_shard = context & np.uint64((1 << CONTEXT_BITS) - 64) | word & np.uint64(63)
+    follower = _mixed(context ^ word * np.uint64(31))
+    key = place_in_shard << np.uint64(WORD_BITS) | follower >> np.uint64(64 - WORD_BITS)
     return np.where(place >= order - 2, (shard << np.uint64(KEY_BITS) | key).astype(np.int64), -1)
 
 

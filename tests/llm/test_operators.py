@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -85,14 +86,33 @@ def test_shards_hold_whole_groups_and_even_bytes(docs, texts):
     assert max(others) - min(others) < 1200
 
 
+def smallest_capacity(sizes, shards):
+    """By trying every way to cut."""
+    if shards == 1 or len(sizes) < 2:
+        return sum(sizes)
+    return min(max(sum(sizes[:i]), smallest_capacity(sizes[i:], shards - 1)) for i in range(1, len(sizes) + 1))
+
+
 def test_minimax_cuts_are_the_best():
     draw = random.Random(2)
     for _ in range(50):
         sizes, shards = [draw.randint(1, 9) for _ in range(8)], draw.randint(1, 4)
         cuts = sharding.minimax_cuts(sizes, shards)
-        got = max(sum(sizes[a:b]) for a, b in zip(cuts, [*cuts[1:], 8]))
-        fits = [c for c in range(max(sizes), sum(sizes) + 1) if len(sharding.greedy_cuts(sizes, c)) <= shards]
-        assert len(cuts) <= shards and got == fits[0]
+        assert len(cuts) <= shards and max(sum(sizes[a:b]) for a, b in zip(cuts, [*cuts[1:], 8])) == smallest_capacity(sizes, shards)
+
+
+@pytest.mark.parametrize("digits", [1, 4])
+def test_shards_are_cut_between_groups(spark, monkeypatch, digits):
+    monkeypatch.setattr(sharding, "CELL_DIGITS", digits)
+    draw = random.Random(digits)
+    texts = [f"{i} " * draw.randint(1, 30) for i in range(90)] * 2
+    held, groups = Counter(), Counter()
+    for r in sharding.balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3).collect():
+        text = texts[r.doc_id]
+        assert (r.size, r.text_crc32, r.text_sha256) == (len(text) + 16, zlib.crc32(text.encode()), hashlib.sha256(text.encode()).hexdigest())
+        held[r.shard] += r.size
+        groups[r.text_sha256] += r.size
+    assert max(held.values()) == smallest_capacity([groups[d] for d in sorted(groups)], 3)
 
 
 def test_near_groups(docs, texts):
@@ -241,6 +261,42 @@ def test_language_model_prefers_what_it_learned(docs, texts):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_scores_match_plain_counts(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices(["so", "Um", "ka", "le", "é"], k=draw.randint(0, 12))) for _ in range(60)]
+    train, end = [i for i in range(60) if i % 4 != 1], None
+    tokens = [[w.lower() if w.isascii() else w for w in t.split()] + [end] for t in texts]
+    ones = Counter(w for i in train for w in tokens[i])
+    pairs = Counter(p for i in train for p in zip([end, *tokens[i]], tokens[i]))
+    triples = Counter(p for i in train for p in zip([end, *tokens[i]], tokens[i], tokens[i][1:]))
+    n, v = sum(ones.values()), len(ones)
+
+    def blend(seen, before, weight, shorter):
+        added = weight * before ** (np.log(v) / np.log(n))
+        return (seen + added * shorter) / (before + added) if before else shorter
+
+    got = {r.doc_id: r.score for r in language_model.scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") % 4 == 1).collect()}
+    for i, words in enumerate(tokens):
+        total, history = 0.0, [end, *words]
+        for at, word in enumerate(words):
+            one = (ones[word] + 0.5) / (n + 0.5 * (v + 1))
+            two = blend(pairs[history[at], word], ones[history[at]], language_model.PRIOR[2], one)
+            before = pairs[history[at - 1], history[at]] if at else 0
+            total += np.log10(blend(triples[history[at - 1], history[at], word] if at else 0, before, language_model.LONGER, two))
+        assert abs(got[i] - total) < 0.02 * max(1, -total), (i, got[i], total)
+
+
+def test_unseen_pairs_are_not_taken_for_seen():
+    draw = np.random.default_rng(0)
+    words = draw.integers(0, 1 << 63, 20_000, np.uint64)
+    text = np.where(draw.random(2_000_000) < 0.2, words[0], draw.choice(words, 2_000_000))  # one word stands before a fifth of all
+    keys = language_model.ngram_keys(text, np.array([len(text)]), 2, 1)
+    pairs = np.stack([np.roll(text, 1), text])[:, 1:]
+    seen, half = pairs[:, :1_000_000], pairs[:, 1_000_000:]
+    known = np.isin(half[0] * np.uint64(3) + half[1], seen[0] * np.uint64(3) + seen[1])
+    assert np.isin(keys[1_000_001:], keys[1:1_000_001])[~known].mean() < 1e-4
+
+
 def test_capitals_are_counted_over_the_whole_text():
     for text, tenths in (("Abcdefghijkl", 0), ("aBCDEFGhIJKL", 8), ("", 0)):
         quality.features(text, known := {})
