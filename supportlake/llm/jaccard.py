@@ -5,7 +5,7 @@ have no partner, and that is settled first: every shingle is sent out once, and
 
 Of the rest, similar sets are gathered into groups of bounded size. The matrix holds each group's union of shingles. How
 many shingles of a set occur in a group's union bounds its overlap with every member, so only groups where enough do are
-opened, and their members compared exactly. The bound is first taken over the rarest shingles, then over all.
+opened, and their members compared exactly. The rarest shingles name the groups for which the bound is worth taking.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -28,7 +28,10 @@ from supportlake.operators.components import linked_components
 PROBED = 0.4
 
 #: Sets of up to so many shingles enter the matrix with all of them, longer ones with half of all hashes.
-SHORT = 200
+SHORT = 128
+
+#: An odd number whose powers tell the places of a shingle's words apart.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 #: Sets of a group.
 MEMBERS = 256
@@ -59,11 +62,10 @@ class Shingler:
         width = min(self.width, len(words))
         mixed = np.full(len(words) - width + 1, width, np.uint64)
         for i in range(width):
-            mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-            mixed = mixed * np.uint64(0xBF58476D1CE4E5B9)
-            mixed ^= mixed >> np.uint64(32)
-        return np.unique(mixed)
+            mixed *= FACTOR
+            mixed += hashes[i : i + len(mixed)]
+        mixed.sort()
+        return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def _spare(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -174,17 +176,17 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
                                                  ["shingle", "set", "asks"])
 
     held = settled(sets.select("set", "size", "body").mapInArrow(entries, "shingle long, set long, asks boolean"))
-    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle")
-    rows = held.join(shared, "shingle")
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    rows = settled(held.join(shared, "shingle"))
 
-    # Similar sets mostly agree in the smallest hash among the shingles that others hold too.
-    homes = rows.groupBy("set").agg(F.min("shingle").alias("home"))
+    # Similar sets mostly agree in the shingle that most sets hold, so few of a large crowd end up elsewhere.
+    homes = rows.groupBy("set").agg(F.max(F.struct("sets", "shingle")).alias("home")).select("set", F.col("home.shingle").alias("home"))
     crowds = homes.groupBy("home").agg(F.count(F.lit(1)).alias("crowd"))
     homes = settled(homes.join(crowds, "home").select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), F.ceil(F.col("crowd") / MEMBERS))).alias("group")))
     several = homes.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("group")
 
-    # Shingles of one group find no other one. A set may lack so many in a partner as it has to spare, so of its others
-    # it looks for those in the fewest groups, twice as many as it may still lack, and opens the groups that hold enough.
+    # Shingles of one group find no other one. Of the rest, a partner may lack as many as the set has left to spare, so
+    # among one more than that, each partner's group holds at least one. Those in the fewest groups are looked for.
     matrix = rows.join(homes, "set").select("shingle", "group").distinct()
     wide = matrix.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     asking = rows.where("asks").join(wide, "shingle").select("shingle", "set", "groups")
@@ -192,12 +194,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     asking = settled(asking)
     asked = held.where("asks").groupBy("set").agg(F.count(F.lit(1)).alias("asked"))
     lacks = asking.groupBy("set").agg(F.count(F.lit(1)).alias("found")).join(asked, "set").join(sets.select("set", "size"), "set")
-    lacks = lacks.select("set", "found", (spare - F.col("asked") + F.col("found")).alias("lacks")).where("lacks >= 0").join(homes.withColumnRenamed("group", "own"), "set")
-    looked = asking.join(lacks, "set").where("turn <= 2 * (lacks + 1)")
-    looked = looked.select("shingle", "set", "own", (F.least("found", 2 * (F.col("lacks") + 1)) - F.col("lacks")).alias("needed"))
+    lacks = lacks.select("set", (spare - F.col("asked") + F.col("found")).alias("lacks")).where("lacks >= 0").join(homes.withColumnRenamed("group", "own"), "set")
+    looked = asking.join(lacks, "set").where("turn <= lacks + 1").select("shingle", "set", "own")
     opened = looked.join(matrix.join(wide.select("shingle"), "shingle", "left_semi"), "shingle").where("own < group")
-    opened = opened.groupBy("set", "group").agg(F.count(F.lit(1)).alias("hits"), F.first("needed").alias("needed")).where("hits >= needed")
-    opened = settled(opened.select("set", "group").unionByName(homes.join(several, "group").select("set", "group")))
+    opened = settled(opened.select("set", "group").distinct().unionByName(homes.join(several, "group").select("set", "group")))
 
     # A group that very many sets ask is opened in several tasks.
     turns = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / (4 * MEMBERS)).alias("turns"))
