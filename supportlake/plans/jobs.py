@@ -487,6 +487,13 @@ def escalation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_open_tickets(m.tickets, m.companies, m.as_of)
 
 
+def similar_resolved_tickets(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every open ticket, the finished tickets with the most similar subject, whose solutions may fit again."""
+    from supportlake.plans.similar import similar_finished_tickets
+
+    return similar_finished_tickets(ModelSet(spark, data_dir).tickets, k)
+
+
 def ticket_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension spanning every day of ticket activity (creation to due date)."""
     from supportlake.plans.calendar import calendar

@@ -35,6 +35,17 @@ SELECT 'contact', count(*), count(DISTINCT ticket_contact_id) FROM tickets
 WHERE ticket_contact_id IS NOT NULL AND ticket_contact_id NOT IN (SELECT contact_id FROM contacts)
 """
 
+SIMILAR_RESOLVED_TICKETS_SQL = rf"""
+WITH {TICKETS_CTE},
+t AS (SELECT ticket_id, last_update, coalesce(ticket_status IN ('4', '5'), false) AS finished,
+             list_distinct(regexp_extract_all(lower(ticket_subject), '[\p{{L}}\p{{Nd}}]+')) AS words FROM tickets),
+pairs AS (SELECT o.ticket_id, f.ticket_id AS similar_ticket_id, f.last_update, len(list_intersect(o.words, f.words)) AS shared,
+                 shared / (len(o.words) + len(f.words) - shared) AS similarity
+          FROM t o JOIN t f ON NOT o.finished AND f.finished AND list_has_any(o.words, f.words)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY similarity DESC, last_update DESC, similar_ticket_id) AS rank FROM pairs)
+SELECT ticket_id, rank, similar_ticket_id, similarity FROM ranked WHERE rank <= 5
+"""
+
 UNMATCHED_COMPANIES_SQL = f"""
 WITH companies AS ({COMPANIES_CURRENT_SQL}), {ACCOUNTS_CTE}
 SELECT 'company' AS side, company_id AS record_id, company_name AS name FROM companies c
@@ -332,6 +343,7 @@ WHERE contact_email IS NOT NULL AND contact_email <> ''
 REFERENCE_SQL = {
     "orphan_ticket_references": ORPHAN_TICKET_REFERENCES_SQL,
     "unmatched_companies": UNMATCHED_COMPANIES_SQL,
+    "similar_resolved_tickets": SIMILAR_RESOLVED_TICKETS_SQL,
     "domain_conflicts": DOMAIN_CONFLICTS_SQL,
     "contact_domain_mismatch": CONTACT_DOMAIN_MISMATCH_SQL,
     "renewals_with_open_tickets": RENEWALS_WITH_OPEN_TICKETS_SQL,
