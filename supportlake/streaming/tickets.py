@@ -133,40 +133,40 @@ def hourly_counts(versions: DataFrame) -> DataFrame:
     return g.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "versions", "tickets")
 
 
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts so far of the hours that a stopped :func:`hourly_counts` stream still holds open, read from its state."""
+
+    def state(operator: int) -> DataFrame:
+        return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+
+    start = F.col("key.window.start").cast("timestamp_ntz").alias("window_start")
+    # Operator 1 counts per hour and ticket. Operator 0 takes an hour over once its end has passed, and may hold it for a batch.
+    hours = state(1).select(start, F.col("value.count").alias("versions"), F.lit(1).alias("tickets"))
+    passed = state(0).select(start, F.col("value.sum").alias("versions"), F.col("value.count").alias("tickets"))
+    return hours.unionByName(passed).groupBy("window_start").agg(F.sum("versions").alias("versions"), F.sum("tickets").alias("tickets"))
+
+
 def hourly_updates(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Hourly update counts computed as a stream with an eight-day watermark.
 
-    Each hour is emitted once, when the watermark passes its end. A version
+    Each hour is emitted once, when the watermark passes its end, and stored under ``root/hourly``. A version
     that passes the on-time rule is never behind the watermark (loads arrive in
     stamp order and updates precede their load), so the watermark drops only
-    rows the rule drops as well. Hours not yet emitted when the input is
-    exhausted are returned from the same aggregation over the landed rows.
+    rows the rule drops as well. The counts of hours that are still open when
+    the input is exhausted come from the stream's state.
     """
     job = LandedStreamJob(spark, root, "fd_tickets", TICKET_COLUMNS)
     job.land(raw)
     store = VersionedTable(spark, f"{root}/hourly")
-
-    def emit(batch_df: DataFrame, batch_id: int) -> None:
-        store.write(batch_df, f"{batch_id:012d}")
-
     stream = landed_stream(spark, job.zone.root, job.entity, job.columns)
     counts = hourly_counts(on_time_versions(stream.where(F.col(DAMAGED).isNull())).withWatermark("event_time", LATE_LIMIT))
-    q = (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(emit)
-        .option("checkpointLocation", job.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    paths = [store.path(v) for v in store.versions()]
-    final = spark.read.schema(counts.schema).parquet(*paths) if paths else None
-    landed = job.zone.read(job.entity, job.columns)
-    # Hours the watermark has not closed yet come from the same plan over the landed rows.
-    tail = hourly_counts(on_time_versions(landed))
-    if final is None:
-        return tail
-    done = final.select("window_start")
-    return final.unionByName(tail.join(done, "window_start", "left_anti"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch, f"{batch_id:012d}")
+
+    run_available(counts, emit, job.checkpoint)
+    versions = store.versions()
+    if not versions:  # nothing has landed yet
+        return spark.createDataFrame([], counts.schema)
+    closed = spark.read.schema(counts.schema).parquet(*[store.path(v) for v in versions])
+    return closed.unionByName(open_hours(spark, job.checkpoint))

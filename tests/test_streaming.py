@@ -1,14 +1,17 @@
 """Stream jobs over landed loads: stop and restart neither skips nor repeats a load."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from rows import raw as raw_rows, ticket
 from supportlake.plans import loads
 from supportlake.sources.raw import read_raw
 from supportlake.sources.store import VersionedTable
 from supportlake.streaming.files import MergeBatches
-from supportlake.streaming.tickets import TICKET_COLUMNS, LandedStreamJob, current_ticket_batch, history_batch
+from supportlake.streaming.tickets import (TICKET_COLUMNS, LandedStreamJob, current_ticket_batch, history_batch, hourly_counts,
+                                          hourly_updates, on_time_versions)
 
 
 def _rows(df):
@@ -49,9 +52,20 @@ def test_history_stream_equals_replay(spark, data_root, scratch):
 
 
 def test_hourly_stream_emits_every_hour(spark, data_root, scratch):
-    from supportlake.streaming.tickets import hourly_counts, hourly_updates, on_time_versions
-
     raw = read_raw(spark, f"{data_root}/sf0.001", "fd_tickets_raw")
     got = hourly_updates(spark, raw, scratch)
-    expect = hourly_counts(on_time_versions(raw))
-    assert _rows(got) == _rows(expect)
+    expect = _rows(hourly_counts(on_time_versions(raw)))
+    assert _rows(got) == expect
+
+    closed = spark.read.parquet(*[f"{scratch}/hourly/{v}" for v in os.listdir(f"{scratch}/hourly")])
+    newest = on_time_versions(raw).agg(F.max("updated")).first()[0]
+    assert _rows(closed) == [r for r in expect if r[0] + dt.timedelta(hours=1, days=8) <= newest], "hours close eight days later"
+
+
+def test_hours_stay_open_between_runs(spark, scratch):
+    early = [ticket("1", "2024-03-01T10:10:00Z"), ticket("1", "2024-03-01T10:20:00Z"), ticket("2", "2024-03-01T10:30:00Z"), ticket("3", "2024-02-01T10:30:00Z")]
+    late = [ticket("1", "2024-03-01T10:20:00Z"), ticket("4", "2024-03-01T10:50:00Z"), ticket("4", "2024-03-05T10:50:00Z")]
+    hour, later = dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 5, 10)
+    assert _rows(hourly_updates(spark, raw_rows(spark, "fd_tickets_raw", early, "20240302000000"), scratch)) == [(hour, 3, 2)]
+    assert _rows(hourly_updates(spark, raw_rows(spark, "fd_tickets_raw", late, "20240306000000"), scratch)) == [(hour, 4, 3), (later, 1, 1)]
+    assert _rows(hourly_updates(spark, raw_rows(spark, "fd_tickets_raw", [], "20240307000000"), scratch)) == [(hour, 4, 3), (later, 1, 1)]
