@@ -60,6 +60,6 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, chosen as in ``mark_copies``."""
-    docs = keyed(docs, id_col, text_col)
-    return without(docs, mark_copies(docs, "_key", text_col))
+    """``docs`` with one row of each group of equal texts, chosen as in ``mark_copies``; all columns stay as they are."""
+    rows = keyed(docs, id_col, text_col)
+    return without(rows, mark_copies(rows, "key"))

@@ -95,7 +95,7 @@ def mixture(
 
 
 def mixed(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as ``chosen`` (see ``mixture``) says."""
-    times = chosen.where("copies > 0").select(F.col(id_col).alias("_id"), F.col("copies").alias("_copies"))
-    rows = docs.join(times, docs[id_col].eqNullSafe(F.col("_id")))
-    return rows.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """The rows of ``docs`` as often as ``chosen`` (see ``mixture``) says, whatever their texts hold. All columns stay as they are."""
+    times = chosen.where("copies > 0").select(F.col(id_col).alias("chosen"), "copies")
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row")).join(times, F.col("id").eqNullSafe(F.col("chosen")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -135,7 +135,10 @@ def graded(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_co
 
 
 def of_quality(docs: DataFrame, model: OrdinalModel, grade: int, chance: float = 0.5, text_col: str = "text") -> DataFrame:
-    """``docs`` less the rows whose probability of ``grade`` or better is under ``chance``."""
+    """``docs`` less the rows whose probability of ``grade`` or better is under ``chance``.
+
+    Every row is judged by its own whole text, null as an empty one, so repeated rows stay or go together.
+    """
 
     @F.pandas_udf("boolean")
     def good(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

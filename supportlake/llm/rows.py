@@ -43,15 +43,22 @@ def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str,
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with ``_key``, the id and a digest of the text. Rows of one key are copies, whatever their ids are worth."""
+    """Each row of ``docs`` as ``row``, with its ``text`` and ``key``, the id and a digest of the text.
+
+    Rows of one key are copies, whatever their ids are worth. No column of ``docs`` can clash with those added later.
+    """
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    return docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), digest.alias("digest")))
+    return docs.select(F.struct(F.col(id_col).alias("id"), digest.alias("digest")).alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
 
 
-def without(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """``docs`` (see ``keyed``) less the keys that ``marks`` (``_key``, ``kept``) never keeps; of rows with one kept key, one stays."""
-    keys = marks.groupBy(F.col("_key").alias("_k")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+def without(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The documents in ``rows`` (see ``keyed``) less the keys that ``marks`` (``key``, ``kept``) never keeps.
+
+    Of rows with one kept key, one stays.
+    """
+    keys = marks.groupBy(F.col("key").alias("_k")).agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
     keys = settled(keys.where("_rows > 1 or not _kept"))
-    rest = docs.join(keys, docs["_key"] == keys["_k"], "left_anti")
-    repeated = docs.join(keys.where("_kept"), docs["_key"] == F.col("_k"), "left_semi").dropDuplicates(["_key"])
-    return rest.unionByName(repeated).drop("_key")
+    rows = rows.select("key", "row")
+    rest = rows.join(keys, F.col("key") == F.col("_k"), "left_anti")
+    repeated = rows.join(keys.where("_kept"), F.col("key") == F.col("_k"), "left_semi").dropDuplicates(["key"])
+    return rest.unionByName(repeated).select("row.*")

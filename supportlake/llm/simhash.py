@@ -173,13 +173,16 @@ def near_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that of the smallest id, or one without an id if none has any."""
-    docs = keyed(docs, id_col, text_col)
-    rows = settled(fingerprints(docs, shingle, "_key", text_col))
+    """``docs`` with one row of each near-duplicate group: that of the smallest id, or one without an id if none has any.
+
+    Null, empty and blank texts are one group. An empty table gives no rows, and all columns stay as they are.
+    """
+    keys = keyed(docs, id_col, text_col)
+    rows = settled(fingerprints(keys, shingle, "key", "text"))
     first = F.min(F.struct(F.col("id.id").isNull().alias("no_id"), "id")).alias("first")
     prints = settled(rows.groupBy("fp").agg(first))
     groups = linked_components(near_links(prints.select(F.col("fp").alias("id"), "fp"), radius))
     stay = prints.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
     stay = settled(stay.select(F.col("first.id").alias("_stays")))
     marks = rows.join(stay, F.col("id") == F.col("_stays"), "left")
-    return without(docs, marks.select(F.col("id").alias("_key"), F.col("_stays").isNotNull().alias("kept")))
+    return without(keys, marks.select(F.col("id").alias("key"), F.col("_stays").isNotNull().alias("kept")))

@@ -56,6 +56,15 @@ def test_repeated_rows_keep_one(spark):
     assert exact_dedup.drop_copies(twice).collect() == [(1, "a b")]
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["key", "row", "id", "_k", "_kept", "_rows", "kept", "_id", "_copies", "_epoch", "copies", "chosen", "col", "_key"]
+    docs = spark.createDataFrame([(1, "a b", *names), (2, "ab", *names), (3, "c", *names)], ["doc_id", "text", *names])
+    assert {r[0]: r[2:] for r in exact_dedup.drop_copies(docs).collect()} == {1: tuple(names), 3: tuple(names)}
+    assert {r[0]: r[2:] for r in simhash.drop_near_copies(docs).collect()} == {i: tuple(names) for i in (1, 2, 3)}
+    twice = mixing.mixed(docs, spark.createDataFrame([(1, 2), (2, 0)], "doc_id long, copies int"))
+    assert [tuple(r) for r in twice.collect()] == [(1, "a b", *names)] * 2 and twice.columns == docs.columns
+
+
 def test_rows_with_missing_or_shared_ids_are_judged_by_their_texts(spark):
     # Made-up texts; "zonk" marks the ones to leave out.
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ale", "ore", "uni")]
