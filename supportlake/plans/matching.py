@@ -4,6 +4,9 @@ Names at most ``d`` edits apart are found through an index of name pieces. A nam
 edits leave at least two of them as they are, shifted by no more than the edits around them. Accounts enter the index once
 for every two pieces, companies look every possible pair up, and both meet in an equi-join. Two pieces are asked for
 since one alone, such as a trailing "GmbH", is shared by too many names.
+
+The pieces of a name take many times its own size, which Spark's estimate leaves out. Joins are therefore marked as merges:
+by the estimate, Spark would gather one side in the driver and send it to all executors.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from supportlake.functions import BLOCKED_DOMAINS, name_key, usable_domain
 from supportlake.functions.names import plain_name
+from supportlake.session import ensure_checkpoint_dir
 
 
 def _literals(names: str, rows: list[tuple[int, ...]]) -> Column:
@@ -48,7 +52,7 @@ def near_names(left: DataFrame, right: DataFrame, distance: int) -> DataFrame:
     x, y = F.col("p.x"), F.col("p.y")
     asked = asked.where((F.col("size") >= 0) & (edge(F.col("p.i"), F.col("size")) + x >= 0) & (edge(F.col("p.j"), F.col("size")) + x + y >= 0))
     asked = asked.select("a", key("a", x, x + y).alias("key")).distinct()
-    return asked.join(index, "key").select("a", "b").distinct().where(F.levenshtein("a", "b", distance) >= 0)
+    return asked.join(index.hint("merge"), "key").where(F.levenshtein("a", "b", distance) >= 0).select("a", "b").distinct()
 
 
 def account_suggestions(companies: DataFrame, accounts: DataFrame, distance: int = 2, blocked: tuple[str, ...] = BLOCKED_DOMAINS) -> DataFrame:
@@ -56,17 +60,18 @@ def account_suggestions(companies: DataFrame, accounts: DataFrame, distance: int
 
     All accounts with a name at most ``distance`` edits away or a domain that the company lists.
     """
-    known = accounts.select(name_key("account_name").alias("_name"))
-    open_ = companies.withColumn("_name", name_key("company_name")).join(known, "_name", "left_anti")
-    named = open_.select("company_id", plain_name("company_name").alias("a"))
-    called = accounts.select("account_id", plain_name("account_name").alias("b"))
-    close = near_names(named, called, distance).join(named, "a").join(called, "b").select("company_id", "account_id", F.lit(False).alias("shares"))
-
-    domain = F.lower("domain")
-    listed = open_.select("company_id", F.explode("company_domains").alias("domain")).select("company_id", domain.alias("domain"))
-    owned = accounts.select("account_id", domain.alias("domain")).where(usable_domain(F.col("domain"), blocked))
-    shared = listed.join(owned, "domain").select("company_id", "account_id", F.lit(True).alias("shares"))
+    ensure_checkpoint_dir(companies.sparkSession)
+    called = accounts.select("account_id", name_key("account_name").alias("_name"), plain_name("account_name").alias("b"), F.lower("domain").alias("domain"))
+    called = called.checkpoint()  # read for names, for domains and for the result
+    open_ = companies.withColumn("_name", name_key("company_name")).join(called.select("_name").hint("merge"), "_name", "left_anti")
+    named = open_.select("company_id", plain_name("company_name").alias("a"), "company_domains").checkpoint()
+    close = near_names(named, called, distance).join(named.select("company_id", "a").hint("merge"), "a")
+    close = close.join(called.select("account_id", "b").hint("merge"), "b").select("company_id", "account_id", F.lit(False).alias("shares"))
+
+    listed = named.select("company_id", F.explode("company_domains").alias("domain")).select("company_id", F.lower("domain").alias("domain"))
+    owned = called.select("account_id", "domain").where(usable_domain(F.col("domain"), blocked))
+    shared = listed.join(owned.hint("merge"), "domain").select("company_id", "account_id", F.lit(True).alias("shares"))
 
     pairs = close.unionByName(shared).groupBy("company_id", "account_id").agg(F.max("shares").alias("shares_domain"))
-    return pairs.join(named, "company_id").join(called, "account_id").select(
-        "company_id", "account_id", F.levenshtein("a", "b").alias("name_distance"), "shares_domain")
+    pairs = pairs.join(named.select("company_id", "a").hint("merge"), "company_id").join(called.select("account_id", "b").hint("merge"), "account_id")
+    return pairs.select("company_id", "account_id", F.levenshtein("a", "b").alias("name_distance"), "shares_domain")

@@ -28,3 +28,10 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(reports.distinct_requesters_per_company(m.raw("fd_tickets_raw")))
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "company_id" in read_schema and "requester_id" in read_schema and "subject" not in read_schema
+
+
+def test_name_pieces_are_not_gathered_in_the_driver(spark):
+    from supportlake.plans.matching import near_names
+
+    left, right = spark.createDataFrame([("acme inc",)], "a string"), spark.createDataFrame([("acme inc.",)], "b string")
+    assert "Broadcast" not in _plan(near_names(left, right, 2))
