@@ -55,7 +55,9 @@ def raw_sentinel_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_profile(raw: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows, surplus copies and ``(id, inserted_time)`` keys in several rows."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows are told apart by a digest, so that tasks hold and move 32 bytes of each instead of its whole text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}), 256)).alias("_row")
+    copies = raw.select(digest).groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
     rows = copies.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     keys = raw.groupBy("id", "inserted_time").agg(F.count(F.lit(1)).alias("_n"))
     repeated = keys.agg(F.count_if(F.col("_n") > 1)).scalar()

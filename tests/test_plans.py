@@ -35,3 +35,10 @@ def test_name_pieces_are_not_gathered_in_the_driver(spark):
 
     left, right = spark.createDataFrame([("acme inc",)], "a string"), spark.createDataFrame([("acme inc.",)], "b string")
     assert "Broadcast" not in _plan(near_names(left, right, 2))
+
+
+def test_copies_are_counted_without_moving_whole_rows(spark, data_root):
+    from supportlake.plans.quality import duplicate_profile
+
+    plan = _plan(duplicate_profile(ModelSet(spark, f"{data_root}/sf0.001").raw("fd_tickets_raw"), "fd_tickets_raw"))
+    assert not [line for line in plan.split("\n") if "hashpartitioning" in line and "subject" in line]
