@@ -317,7 +317,7 @@ def quarantine_invalid_ticket_rows(spark: SparkSession, data_dir: str) -> DataFr
 def replay_ticket_upserts(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Apply every ticket load in stamp order as last-load-wins upserts into a new table version."""
     raw = ModelSet(spark, data_dir).raw("fd_tickets_raw")
-    batch = loads.upsert_rows(loads.collapse_loads(raw))
+    batch = loads.upsert_rows(loads.collapse_loads(loads.deciding_columns(raw, "status")))
     store = _table(spark, "fd_tickets_replay", tables_root)
     last = raw.select(F.max("inserted_time")).first()[0] or batch_id_now()
     return store.upsert(batch, ["ticket_id"], str(last))

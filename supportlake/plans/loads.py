@@ -27,6 +27,16 @@ def _keyed(raw: DataFrame) -> DataFrame:
     )
 
 
+def deciding_columns(raw: DataFrame, *wanted: str) -> DataFrame:
+    """``raw`` without the columns that have no say in the ``wanted`` ones of the row that a key keeps.
+
+    Ties go by the columns in table order. Rows that agree up to the last wanted column hold the same values there, so
+    later columns, among them the long nested ones, need not be moved to choose between them.
+    """
+    last = max(raw.columns.index(c) for c in wanted)
+    return raw.select(*[c for i, c in enumerate(raw.columns) if i <= last or c in ("id", "updated_at", "inserted_time")])
+
+
 def rows_per_load(raw: DataFrame) -> DataFrame:
     """Per (id, load): the load's row with the greatest ``updated_at`` (ties: other raw text)."""
     df = _keyed(raw)
@@ -74,7 +84,7 @@ def history_day_rows(raw: DataFrame) -> DataFrame:
     stored ``updated_at``). A key's last write therefore comes from the newest
     load whose row for the ticket falls on that day.
     """
-    per_load = rows_per_load(raw).withColumn("_day", F.to_date("_updated"))
+    per_load = rows_per_load(deciding_columns(raw, "status")).withColumn("_day", F.to_date("_updated"))
     order = [F.col("_loaded").desc_nulls_last(), F.col("inserted_time").desc_nulls_last()]
     keys = latest_per_key(per_load, ["_id", "_day"], order)
     return keys.select(
@@ -92,6 +102,7 @@ def withdraw_load(raw: DataFrame, bad_load: str, tickets: VersionedTable, histor
     Only tickets that the load holds can change: they are replayed from the other loads, and all others stay as stored.
     Returns one row per ticket stored before: ``change`` (removed, restored or unchanged) and the values stored now.
     """
+    raw = deciding_columns(raw, "status")
     faulty = F.col("inserted_time").eqNullSafe(F.lit(bad_load))
     ids = _keyed(raw.where(faulty)).select("_id").distinct()
     touched = raw.withColumn("_id", normalize_id("id")).join(ids, "_id", "left_semi").select(*raw.columns)

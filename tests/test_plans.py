@@ -42,3 +42,11 @@ def test_copies_are_counted_without_moving_whole_rows(spark, data_root):
 
     plan = _plan(duplicate_profile(ModelSet(spark, f"{data_root}/sf0.001").raw("fd_tickets_raw"), "fd_tickets_raw"))
     assert not [line for line in plan.split("\n") if "hashpartitioning" in line and "subject" in line]
+
+
+def test_loads_are_replayed_without_moving_nested_columns(spark, data_root):
+    from supportlake.plans import loads
+
+    plan = _plan(loads.history_day_rows(ModelSet(spark, f"{data_root}/sf0.001").raw("fd_tickets_raw")))
+    scan = next(line for line in plan.split("\n") if "FileScan" in line)
+    assert "status#" in scan and "custom_fields#" not in scan and "stats#" not in scan
