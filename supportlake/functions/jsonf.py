@@ -21,10 +21,14 @@ def is_json_object(c: Column | str) -> Column:
     c = _col(c)
     # Outside double-quoted strings a valid object has no quotes, and its braces close only at the end of the text.
     bare = F.regexp_replace(c, r'"(?:[^"\\]++|\\.)*+"', "")
-    opened = F.length(bare) - F.length(F.replace(bare, F.lit("{"), F.lit("")))
-    closed = F.length(bare) - F.length(F.replace(bare, F.lit("}"), F.lit("")))
-    whole = bare.rlike(r"^\s*\{[^'\"]*\}\s*$") & (opened == closed) & ~bare.rlike(r"\}\s*[^\s,\]}]")
-    return F.json_object_keys(c).isNotNull() & whole
+
+    def whole(text: Column) -> Column:
+        opened = F.length(text) - F.length(F.replace(text, F.lit("{"), F.lit("")))
+        closed = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit("")))
+        return text.rlike(r"^\s*\{[^'\"]*\}\s*$") & (opened == closed) & ~text.rlike(r"\}\s*[^\s,\]}]")
+
+    # As an array element, the text without strings is computed once for all its uses.
+    return F.json_object_keys(c).isNotNull() & F.exists(F.array(bare), whole)
 
 
 def json_members(c: Column | str, names: list[str]) -> Column:

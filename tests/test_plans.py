@@ -50,3 +50,10 @@ def test_loads_are_replayed_without_moving_nested_columns(spark, data_root):
     plan = _plan(loads.history_day_rows(ModelSet(spark, f"{data_root}/sf0.001").raw("fd_tickets_raw")))
     scan = next(line for line in plan.split("\n") if "FileScan" in line)
     assert "status#" in scan and "custom_fields#" not in scan and "stats#" not in scan
+
+
+def test_json_text_is_rid_of_its_strings_once(spark):
+    from supportlake.functions import is_json_object
+
+    texts = spark.range(1).selectExpr("cast(id as string) as text")
+    assert _plan(texts.select(is_json_object("text").alias("valid"))).count("regexp_replace(") == 1
