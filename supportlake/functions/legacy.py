@@ -19,7 +19,7 @@ _TOKEN = r"""('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++)"""
 
 def _hex_escapes(c: Column) -> Column:
     # Only an odd backslash starts an escape: pairs of them before it are skipped.
-    return F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    return F.when(c.contains("\\x"), F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")).otherwise(c)
 
 
 def _wide_escapes(c: Column) -> Column:
@@ -39,9 +39,9 @@ def _convert(token: Column) -> Column:
         F.lit('"'),
     )
     double = F.concat(F.lit('"'), _hex_escapes(body), F.lit('"'))
-    bare = F.regexp_replace(
+    bare = F.when(token.rlike("[NTF]"), F.regexp_replace(
         F.regexp_replace(F.regexp_replace(token, r"\bNone\b", "null"), r"\bTrue\b", "true"), r"\bFalse\b", "false"
-    )
+    )).otherwise(token)
     return F.when(first == "'", single).when(first == '"', double).otherwise(bare)
 
 
@@ -49,4 +49,6 @@ def repair_staged_json(c: Column | str) -> Column:
     """Python-literal text of a dict or list as JSON text; NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
     tokens = F.regexp_extract_all(c, F.lit(_TOKEN), 1)
-    return F.when(c.isNotNull(), _wide_escapes(F.array_join(F.transform(tokens, _convert), "")))
+    text = F.array_join(F.transform(tokens, _convert), "")
+    # Few values hold wide escapes, and looking for them computes the text twice.
+    return F.when(c.contains("\\U"), _wide_escapes(text)).otherwise(text)
