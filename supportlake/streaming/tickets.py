@@ -21,12 +21,12 @@ CONTACT_COLUMNS = RAW_COLUMNS["fd_contacts_raw"]
 
 def current_ticket_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch of landed ticket rows collapsed to one stored row per ticket."""
-    return loads.upsert_rows(loads.collapse_loads(batch))
+    return loads.upsert_rows(loads.collapse_loads(loads.deciding_columns(batch, "status")))
 
 
 def current_contact_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch of landed contact rows collapsed to one stored row per contact."""
-    return loads.contact_upsert_rows(loads.collapse_loads(batch))
+    return loads.contact_upsert_rows(loads.collapse_loads(loads.deciding_columns(batch, "email", "company_id")))
 
 
 def history_batch(batch: DataFrame) -> DataFrame:
