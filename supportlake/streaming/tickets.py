@@ -31,7 +31,7 @@ def current_contact_batch(batch: DataFrame) -> DataFrame:
 
 def history_batch(batch: DataFrame) -> DataFrame:
     """History keys written by the loads of one micro-batch, with the writing load's stamp."""
-    per_load = loads.rows_per_load(batch).withColumn("_day", F.to_date("_updated"))
+    per_load = loads.rows_per_load(loads.deciding_columns(batch, "status")).withColumn("_day", F.to_date("_updated"))
     keys = latest_per_key(per_load, ["_id", "_day"], [F.col("_loaded").desc_nulls_last()])
     return keys.select(
         history_key(F.col("_id"), F.col("_day")).alias("id"),
