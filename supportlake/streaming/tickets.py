@@ -158,7 +158,7 @@ def hourly_updates(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     job = LandedStreamJob(spark, root, "fd_tickets", TICKET_COLUMNS)
     job.land(raw)
     store = VersionedTable(spark, f"{root}/hourly")
-    stream = landed_stream(spark, job.zone.root, job.entity, job.columns)
+    stream = landed_stream(spark, job.zone.root, job.entity, ["id", "updated_at"])
     counts = hourly_counts(on_time_versions(stream.where(F.col(DAMAGED).isNull())).withWatermark("event_time", LATE_LIMIT))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
