@@ -459,6 +459,7 @@ def deliver_sync_payloads(spark: SparkSession, data_dir: str, env: str = "prod",
     m = ModelSet(spark, data_dir)
     root = workspace(spark, "webhook")
     spec = f"pages:{root}/sink"
+    m.company_sync = VersionedTable(spark, f"{root}/feed").write(m.company_sync, batch_id_now())  # both feeds start from it
     full = deliver(_payloads(m.company_sync, 100), "https://hooks.example/company-info", "company_info", env, hour_now, 22, spec)
     active = deliver(
         _payloads(m.active_company_sync, 1), "https://hooks.example/company-info-active", "company_info_active", env, hour_now, 0, spec
