@@ -30,6 +30,9 @@ HELPDESK_ENDPOINTS = (
     ("fd_ticket_fields", "/api/v2/ticket_fields?per_page=100", None),
 )
 
+# Tasks that read the pages of one extract side by side.
+SLICES = 16
+
 # The look-back of a first load. Without any, the helpdesk leaves out tickets created over 30 days ago.
 EVERYTHING = "1970-01-01T00:00:00Z"
 
@@ -77,7 +80,7 @@ def stage_load(
 ) -> DataFrame:
     """Land one extract as ``<entity>_<stamp>`` and stage it as the entity's raw table version."""
     cols = list(RAW_COLUMNS[f"{entity}_raw"])
-    zone.land(df.withColumn("inserted_time", F.lit(stamp)), entity)
+    zone.land(df.withColumn("inserted_time", F.lit(stamp)), entity, one_load=True)
     staged = zone.read_load(entity, stamp, cols)
     return VersionedTable(spark, f"{stage_root}/{entity}_raw").write(staged, stamp)
 
@@ -140,6 +143,7 @@ def extract_crm(
             .schema(_ddl(RAW_COLUMNS[f"{entity}_raw"]))
             .option("urls", json.dumps([paged_api.soql_url(base_url, soql)]))
             .option("base_url", base_url.rstrip("/"))
+            .option("slices", SLICES)
             .option("transport", transport)
             .options(**(auth or {}))
             .load()

@@ -5,9 +5,10 @@ import os
 
 import pytest
 
-from supportlake.plans.extract import EVERYTHING, HELPDESK_ENDPOINTS, extract_helpdesk
+from supportlake.plans.extract import EVERYTHING, HELPDESK_ENDPOINTS, extract_helpdesk, stage_load
 from supportlake.sources import paged_api
 from supportlake.sources.landing import LandingZone
+from supportlake.sources.raw import RAW_COLUMNS
 from supportlake.sources.store import VersionedTable
 from supportlake.sources.transport import next_link, page_key
 from supportlake.sources.webhook import deliver
@@ -88,6 +89,42 @@ def test_cursor_paging_matches_keys_ignoring_case(spark, scratch):
     assert sorted(tuple(r) for r in df.collect()) == [("001A", "Acme"), ("001B", None)]
 
 
+def test_slices_read_the_pages_of_one_extract_side_by_side(spark, scratch):
+    u = "https://helpdesk.example/api/v2/agents?per_page=2"
+    bodies = [[{"id": 2 * i}, {"id": 2 * i + 1}] for i in range(7)] + [[], []]
+    _store(scratch, [(u + f"&page={i + 1}" if i else u, 200, u + f"&page={i + 2}" if i < 6 else None, json.dumps(b)) for i, b in enumerate(bodies)])
+    df = _read(spark, "link_paged", [u], scratch, slices=3)
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted(int(r.id) for r in df.collect()) == list(range(14))
+
+
+@pytest.mark.parametrize("sizes", [[2, 2, 2, 2, 2, 1], [2, 1, 2, 2, 2, 2]])
+def test_slices_of_a_cursor_meet_without_gaps(spark, scratch, sizes):
+    """Slices start at whole pages, but a service may return shorter ones on the way."""
+    q, pages = paged_api.soql_url("https://crm.example", "SELECT Id FROM Account"), {}
+    for start in [0, *range(2, 11, 2), *[sum(sizes[:i]) for i in range(1, len(sizes))]]:
+        stop = min(11, start + (1 if start == 2 and sizes[1] == 1 else 2))
+        body = {"totalSize": 11, "records": [{"Id": i} for i in range(start, stop)], "done": stop == 11, "nextRecordsUrl": f"/query/01g-{stop}"}
+        pages[start] = (f"https://crm.example/query/01g-{start}" if start else q, 200, None, json.dumps(body))
+    _store(scratch, pages.values())
+    df = _read(spark, "cursor_paged", [q], scratch, schema="id string", base_url="https://crm.example", slices=3)
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted(int(r.id) for r in df.collect()) == list(range(11))
+
+
+def test_an_extract_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(50).selectExpr(*[f"'x' AS {c}" for c in RAW_COLUMNS["fd_groups_raw"]])
+    staged = stage_load(spark, rows.mapInArrow(counted, rows.schema), "fd_groups", "20240303000000", LandingZone(spark, f"{scratch}/landing"), f"{scratch}/stage")
+    assert staged.count() == 50 and read.value == 50
+
+
 def test_link_header_parsing():
     assert next_link({"Link": '<https://h.example/p?page=2>; rel="next"'}) == "https://h.example/p?page=2"
     assert next_link({}) is None
