@@ -1,9 +1,21 @@
 """Landing and delivery do no more work than they need."""
 
+import os
+
 from supportlake.plans import jobs, sync
+from supportlake.sources.landing import land_loads, read_landed
+from supportlake.sources.raw import RAW_TABLES
+from rows import raw
 
 
-def test_both_feeds_start_from_one_sync_table(spark, data_root, monkeypatch):
+def test_both_feeds_start_from_one_sync_table(spark, scratch, monkeypatch):
+    names = ("Acme", "Bolt", "Crane")
+    tables = {
+        "fd_companies_raw": [{"id": str(i), "name": n, "created_at": "2024-03-01T00:00:00Z", "updated_at": "2024-03-01T00:00:00Z"} for i, n in enumerate(names)],
+        "sf_managed_customers_raw": [{"id": f"001{n}", "name": n, "account_stage__c": "Customer"} for n in names],
+    }
+    for table in RAW_TABLES:
+        raw(spark, table, tables.get(table, [])).write.parquet(f"{scratch}/{table}.parquet")
     made, company_sync = spark.sparkContext.accumulator(0), sync.company_sync
 
     def counted(batches):
@@ -16,5 +28,13 @@ def test_both_feeds_start_from_one_sync_table(spark, data_root, monkeypatch):
         return feed.mapInArrow(counted, feed.schema)
 
     monkeypatch.setattr(sync, "company_sync", watched)
-    log = jobs.deliver_sync_payloads(spark, f"{data_root}/sf0.001").collect()
-    assert made.value == sum(r.row_count for r in log if r.feed == "company_info") > 0
+    log = jobs.deliver_sync_payloads(spark, scratch).collect()
+    assert made.value == sum(r.row_count for r in log if r.feed == "company_info") == 3
+
+
+def test_landed_text_is_compressed(spark, scratch):
+    rows = spark.range(2000).selectExpr("cast(id AS string) AS id", "repeat('some text ', 50) AS name", "'20240303000000' AS inserted_time")
+    land_loads(rows, scratch, "fd_groups")
+    held = sum(os.path.getsize(f"{d}/{f}") for d, _, names in os.walk(scratch) for f in names)
+    assert held < 2000 * 500 / 5
+    assert read_landed(spark, scratch, "fd_groups", ["id", "name"]).distinct().count() == 2000
