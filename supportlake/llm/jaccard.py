@@ -7,6 +7,9 @@ Of the rest, similar sets are gathered into groups of bounded size. The matrix h
 many shingles of a set occur in a group's union bounds its overlap with every member, so only groups where enough do are
 opened, and their members compared exactly. The rarest shingles name the groups for which the bound is worth taking.
 
+A large crowd of near copies fills many groups. Its members are linked through a few typical ones first, and what is linked
+then counts as one group, so the search does not grow with the square of a crowd.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -180,35 +183,15 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     rows = settled(held.join(shared, "shingle"))
 
     # Similar sets mostly agree in the shingle that most sets hold, so few of a large crowd end up elsewhere.
-    homes = rows.groupBy("set").agg(F.max(F.struct("sets", "shingle")).alias("home")).select("set", F.col("home.shingle").alias("home"))
+    homes = rows.groupBy("set").agg(F.max(F.struct("sets", "shingle")).alias("home"), F.sum("sets").alias("common")).join(sets.select("set", "size"), "set")
+    homes = homes.select("set", "size", F.col("home.shingle").alias("home"), (F.col("common") / F.col("size")).alias("common"))
     crowds = homes.groupBy("home").agg(F.count(F.lit(1)).alias("crowd"))
-    homes = settled(homes.join(crowds, "home").select("set", F.xxhash64("home", F.pmod(F.xxhash64("set"), F.ceil(F.col("crowd") / MEMBERS))).alias("group")))
-    several = homes.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("group")
-
-    # Shingles of one group find no other one. Of the rest, a partner may lack as many as the set has left to spare, so
-    # among one more than that, each partner's group holds at least one. Those in the fewest groups are looked for.
-    matrix = rows.join(homes, "set").select("shingle", "group").distinct()
-    wide = matrix.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    asking = rows.where("asks").join(wide, "shingle").select("shingle", "set", "groups")
-    asking = asking.withColumn("turn", F.row_number().over(Window.partitionBy("set").orderBy("groups", "shingle")))
-    asking = settled(asking)
-    asked = held.where("asks").groupBy("set").agg(F.count(F.lit(1)).alias("asked"))
-    lacks = asking.groupBy("set").agg(F.count(F.lit(1)).alias("found")).join(asked, "set").join(sets.select("set", "size"), "set")
-    lacks = lacks.select("set", (spare - F.col("asked") + F.col("found")).alias("lacks")).where("lacks >= 0").join(homes.withColumnRenamed("group", "own"), "set")
-    looked = asking.join(lacks, "set").where("turn <= lacks + 1").select("shingle", "set", "own")
-    opened = looked.join(matrix.join(wide.select("shingle"), "shingle", "left_semi"), "shingle").where("own < group")
-    opened = settled(opened.select("set", "group").distinct().unionByName(homes.join(several, "group").select("set", "group")))
-
-    # A group that very many sets ask is opened in several tasks.
-    turns = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / (4 * MEMBERS)).alias("turns"))
+    homes = settled(homes.join(crowds, "home").withColumn("group", F.xxhash64("home", F.pmod(F.xxhash64("set"), F.ceil(F.col("crowd") / MEMBERS)))))
 
     def with_texts(rows: DataFrame) -> DataFrame:
         texts_of = sets.select(F.col("set").alias("_set"), F.col("body").alias("text"))
         return rows.join(texts_of, F.col("set") == F.col("_set")).select(*[F.col(c).alias(c) for c in ("set", "group", "turn", "text")])
 
-    inside = homes.join(turns, "group").select("set", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
-    asked = opened.join(turns, "group").select("set", "group", F.pmod(F.xxhash64("set"), "turns").alias("turn"))
-
     def compare(groups: pa.Table, queries: pa.Table) -> pa.Table:
         shingles, links = Shingler(width), []
         if len(groups) and len(queries):
@@ -221,9 +204,52 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
         a, b = zip(*links) if links else ((), ())
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    links = with_texts(inside).groupBy("group", "turn").cogroup(with_texts(asked).groupBy("group", "turn")).applyInArrow(compare, "a long, b long")
+    def compared(opened: DataFrame) -> DataFrame:
+        """Links between each ``set`` and the members of the ``group`` it opens. A group that very many sets open is compared in several tasks."""
+        turns = opened.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / (4 * MEMBERS)).alias("turns"))
+        inside = homes.join(turns, "group").select("set", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
+        asked = opened.join(turns, "group").select("set", "group", F.pmod(F.xxhash64("set"), "turns").alias("turn"))
+        return with_texts(inside).groupBy("group", "turn").cogroup(with_texts(asked).groupBy("group", "turn")).applyInArrow(compare, "a long, b long")
+
+    # Members of a group are compared with each other. Where a crowd fills several groups, its most typical set of each
+    # length is compared with all of them, which links most near copies of one text without a search.
+    several = homes.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("group")
+    large = homes.where(F.col("crowd") > MEMBERS)
+    typical = large.groupBy("home", F.floor(F.log(1.25, "size")).alias("length")).agg(F.max(F.struct("common", "set", "group")).alias("best"))
+    typical = typical.select("home", F.col("best.set").alias("set"), F.col("best.group").alias("own"))
+    typical = typical.join(large.select("home", "group").distinct(), "home").where("own != group").select("set", "group")
+    first = linked_components(compared(settled(homes.join(several, "group").select("set", "group").unionByName(typical))))
+
+    # What is linked across groups makes one block; all else of a group makes another. Such classes come last in the order
+    # of blocks, and only sets of earlier blocks look for later ones, so members of a class never look for each other.
+    classes = homes.join(first, F.col("set") == F.col("node"), "left").select("set", "size", "group", F.coalesce("component", "set").alias("class"))
+    spread = classes.groupBy("class").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("class", F.lit(True).alias("spread"))
+    block = F.when(F.col("spread"), F.shiftrightunsigned("class", 1)).otherwise(-1 - F.shiftrightunsigned("group", 1))
+    classes = settled(classes.join(spread, "class", "left").select("set", "size", "group", "class", block.alias("block")))
+
+    # Shingles of one block find no other one. A set looks for those in the fewest blocks first. If a partner has none of
+    # the first few, these are missing from what both share, and so are all shingles of one block: ``common`` is what can
+    # be left. It has to do for the sizes of both, of which the block's smallest set with that shingle gives the least.
+    matrix = rows.join(classes, "set").groupBy("shingle", "block").agg(F.min("size").alias("least"))
+    wide = matrix.groupBy("shingle").agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1")
+    asking = rows.where("asks").join(wide, "shingle").select("shingle", "set", "blocks")
+    asking = settled(asking.withColumn("turn", F.row_number().over(Window.partitionBy("set").orderBy("blocks", "shingle"))))
+    asked = held.where("asks").groupBy("set").agg(F.count(F.lit(1)).alias("asked"))
+    shares = asking.groupBy("set").agg(F.count(F.lit(1)).alias("found")).join(asked, "set").join(classes, "set")
+    shares = shares.select("set", "size", F.col("block").alias("own"), (F.col("size") - F.col("asked") + F.col("found")).alias("most"))
+    shares = shares.where(100 * F.col("most") >= percent * F.col("size"))
+    looked = asking.join(shares, "set").select("shingle", "set", "size", "own", (F.col("most") - F.col("turn") + 1).alias("common"))
+    looked = looked.where(100 * F.col("common") >= percent * F.col("size"))
+    enough = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("least"))
+    opened = looked.join(matrix.join(wide.select("shingle"), "shingle", "left_semi"), "shingle").where((F.col("own") < F.col("block")) & enough)
+    opened = opened.select("set", "block").distinct().join(classes.select("block", "group").distinct(), "block")
+    opened = opened.select("set", "group").distinct()
+
+    class_of = lambda end: classes.select(F.col("set").alias(end), F.col("class").alias(f"class_{end}"))
+    links = compared(settled(opened)).join(class_of("a"), "a").join(class_of("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
     linked = linked_components(links)
-    whole = members.join(linked, F.col("set") == F.col("node"), "left").select("id", "set", "size", F.coalesce("component", "set").alias("component"))
+    whole = members.join(classes.select(F.col("set").alias("_set"), "class"), F.col("set") == F.col("_set"), "left").select("id", "size", F.coalesce("class", "set").alias("class"))
+    whole = whole.join(linked, F.col("class") == F.col("node"), "left").select("id", "size", F.coalesce("component", "class").alias("component"))
     least = whole.where("component is not null").groupBy("component").agg(F.min("id").alias("least")).withColumnRenamed("component", "_component")
     return whole.join(least, F.col("component") == F.col("_component"), "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))

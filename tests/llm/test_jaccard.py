@@ -64,3 +64,21 @@ def test_links_connect_what_is_similar():
     sets = [np.arange(a, a + 20, dtype=np.uint64) for a in (0, 1, 2, 40, 41)]
     assert len(list(jaccard.similar(sets, sets, list(range(5)), 80))) == 3
     assert list(jaccard.similar(sets[:3], sets[3:], [-1, -1], 80)) == []
+
+
+def test_near_copies_do_not_search_for_each_other(spark, monkeypatch):
+    """Made-up near copies of one text fill twelve groups, yet few sets open another group than their own."""
+    draw, opened, settled = Random(5), [], jaccard.settled
+
+    def counted(frame):
+        stored = settled(frame)
+        if stored.columns == ["set", "group"]:
+            opened.append(stored.count())
+        return stored
+
+    base = [f"w{i}" for i in range(200)]
+    frame = spark.createDataFrame([(i, changed(draw, base, 2 if i else 0)) for i in range(60)], "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "MEMBERS", 5)
+    monkeypatch.setattr(jaccard, "settled", counted)
+    assert {row.component_id for row in jaccard.jaccard_groups(frame).collect()} == {0}
+    assert 0 < sum(opened) < 2 * 60
